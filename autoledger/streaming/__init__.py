@@ -1,0 +1 @@
+"""Structured Streaming ingest of sales with running totals."""
