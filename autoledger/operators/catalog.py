@@ -71,8 +71,13 @@ CAR_COLUMNS = [
 
 
 def _distinct_cars(raw: DataFrame) -> DataFrame:
-    """One row per car_id; rows sharing a car_id are identical copies."""
-    return raw.dropDuplicates(["car_id"])
+    """One row per car_id.
+
+    Rows sharing a car_id are identical copies, so a distinct over all
+    columns keeps exactly one of them; unlike a de-duplication on the key
+    alone it runs as a hash aggregate instead of sorting the catalogue.
+    """
+    return raw.distinct()
 
 
 def clean_performance(raw: DataFrame) -> DataFrame:

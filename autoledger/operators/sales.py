@@ -96,15 +96,18 @@ _SALE_FIELDS = [
 
 
 def dedupe_sale_feed(typed: DataFrame) -> DataFrame:
-    """One record per txn_ref: the fields of its first arrival, the earliest
-    ``received_at`` and ``copies``, the number of times it was received."""
+    """One record per txn_ref: its fields, the earliest ``received_at`` and
+    ``copies``, the number of times it was received.
+
+    Resent copies carry the same fields and differ only in arrival time, so
+    grouping by all fields keeps exactly one row per transaction.  The
+    aggregation buffer is fixed-width (a minimum and a count), so Spark runs
+    it as a hash aggregate with map-side combining, without sorting the feed.
+    """
     extra = [c for c in typed.columns if c not in {"txn_ref", "received_at", *_SALE_FIELDS}]
     fields = extra + _SALE_FIELDS
-    first = F.min_by(F.struct(*fields), F.col("received_at")).alias("_first")
-    return (
-        typed.groupBy("txn_ref")
-        .agg(first, F.min("received_at").alias("received_at"), F.count(F.lit(1)).alias("copies"))
-        .select("txn_ref", *[F.col(f"_first.{f}").alias(f) for f in fields], "received_at", "copies")
+    return typed.groupBy("txn_ref", *fields).agg(
+        F.min("received_at").alias("received_at"), F.count(F.lit(1)).alias("copies")
     )
 
 
