@@ -41,6 +41,7 @@ __all__ = [
     "brand_revenue_by_name",
     "compare_brands",
     "brand_revenue_lookup",
+    "register_brand_revenue_function",
     "salesperson_share",
 ]
 
@@ -318,6 +319,32 @@ def brand_revenue_lookup(cars: DataFrame, sales: DataFrame, probes: DataFrame) -
     )
 
 
+def register_brand_revenue_function(
+    cars: DataFrame, sales: DataFrame, name: str = "fn_total_ventas_marca"
+) -> str:
+    """Register a SQL function ``name(brand STRING)`` giving a brand's revenue.
+
+    The function compares names ignoring case without trimming and gives
+    0.00 for an unknown, unsold or NULL brand.  It reads a temporary view of
+    revenue per brand (one row per brand); applied to a column of names,
+    Spark turns its scalar subquery into one join of the names with that
+    view, not one query per name.  Returns the function name.
+    """
+    spark = sales.sparkSession
+    view = f"{name}_revenue"
+    brand_revenue_by_name(cars, sales).createOrReplaceTempView(view)
+    spark.sql(
+        f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION {name}(brand STRING)
+        RETURNS DECIMAL(38,2)
+        RETURN coalesce(
+            (SELECT max(_brand_revenue) FROM {view} WHERE _name_key = upper(brand)),
+            CAST(0 AS DECIMAL(38,2)))
+        """
+    )
+    return name
+
+
 def salesperson_share(sales: DataFrame) -> DataFrame:
     """Each salesperson's sales, revenue and share (2 dp) of the dealer's revenue."""
     grouped = sales.groupBy("dealer_id", "salesperson_id").agg(

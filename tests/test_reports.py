@@ -101,3 +101,16 @@ def test_country_selection_pushes_filters_to_the_scan(spark, sf_small):
     df = jobs.sales_for_country(spark, sf_small)
     plan = _plan(df)
     assert "PushedFilters" in plan and "country" in plan.split("PushedFilters")[1][:400]
+
+
+def test_brand_revenue_sql_function_matches_the_join_form(spark, loaded, sf_small):
+    cars, sales = loaded
+    from autoledger.sources import raw
+
+    probes = raw.read_brand_probes(spark, jobs.table_path(sf_small, "brand_probes"))
+    name = business.register_brand_revenue_function(cars, sales)
+    probes.createOrReplaceTempView("probes_for_function")
+    via_sql = spark.sql(f"SELECT probe_id, brand_name, {name}(brand_name) AS ingresos_totales FROM probes_for_function")
+    via_join = business.brand_revenue_lookup(cars, sales, probes)
+    assert sorted(map(tuple, via_sql.collect())) == sorted(map(tuple, via_join.collect()))
+    assert spark.sql(f"SELECT {name}(NULL)").first()[0] == Decimal("0.00")
