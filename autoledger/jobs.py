@@ -163,7 +163,9 @@ def _deduped_text(spark, tables_dir):
 
 
 def _deduped_typed(spark, tables_dir):
-    return sales_ops.dedupe_sale_feed(_typed_sales(spark, tables_dir))
+    # Typing is a narrow projection, so typing the de-duplicated text gives
+    # the same rows and lets a plan that needs both share one shuffle.
+    return raw.type_sales(_deduped_text(spark, tables_dir))
 
 
 def check_columns(spark, tables_dir):
@@ -175,13 +177,17 @@ def check_rules(spark, tables_dir):
     return constraints.check_rules(_deduped_typed(spark, tables_dir))
 
 
-def _staged_tables(spark, tables_dir):
+def _staged_catalog(spark, tables_dir):
     cars = _cars(spark, tables_dir)
     brands = catalog_ops.build_brand_dimension(cars)
     fuels = catalog_ops.build_fuel_dimension(cars)
-    dim_coche = catalog_ops.build_catalog(cars, brands, fuels)
+    return cars, {"dim_marca": brands, "dim_combustible": fuels, "dim_coche": catalog_ops.build_catalog(cars, brands, fuels)}
+
+
+def _staged_tables(spark, tables_dir):
+    cars, tables = _staged_catalog(spark, tables_dir)
     fact = sales_ops.load_sales(_typed_sales(spark, tables_dir), cars)
-    tables = {"dim_marca": brands, "dim_combustible": fuels, "dim_coche": dim_coche, "fact_sales": fact}
+    tables["fact_sales"] = fact
     for table, column in wh_ops.PEOPLE_DIMENSIONS.items():
         tables[table] = sales_ops.build_id_dimension(fact, column)
     return tables
@@ -192,7 +198,7 @@ def check_unique(spark, tables_dir):
 
 
 def _foreign_key_violations(spark, tables_dir, tables=None):
-    tables = tables or _staged_tables(spark, tables_dir)
+    tables = tables or _staged_catalog(spark, tables_dir)[1]
     return constraints.check_foreign_keys(
         _deduped_typed(spark, tables_dir), tables["dim_coche"], tables["dim_marca"], tables["dim_combustible"]
     )
