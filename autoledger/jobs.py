@@ -83,7 +83,9 @@ def normalize_fuel(spark, tables_dir):
 
 
 def load_catalog(spark, tables_dir):
-    return _cars(spark, tables_dir).select(*catalog_ops.CAR_COLUMNS)
+    """Stores the brand, fuel and car dimensions and reads the cars back."""
+    wh = wh_ops.Warehouse(spark, work_dir(spark, "catalog"))
+    return wh_ops.store_catalog(wh, _raw_catalog(spark, tables_dir)).select(*catalog_ops.CAR_COLUMNS)
 
 
 def build_brand_dimension(spark, tables_dir):
@@ -121,8 +123,11 @@ def dedupe_sale_feed(spark, tables_dir):
 
 
 def load_sales(spark, tables_dir):
-    cars = _cars(spark, tables_dir)
-    return sales_ops.load_sales(_typed_sales(spark, tables_dir), cars)
+    """Stores the catalogue, the fact table and the people dimensions, and
+    reads the fact back."""
+    wh = wh_ops.Warehouse(spark, work_dir(spark, "sales"))
+    wh_ops.store_catalog(wh, _raw_catalog(spark, tables_dir))
+    return wh_ops.store_sales(wh, _typed_sales(spark, tables_dir)).select(*sales_ops.FACT_COLUMNS)
 
 
 def assign_sale_ids(spark, tables_dir):
@@ -131,11 +136,14 @@ def assign_sale_ids(spark, tables_dir):
 
 
 def quarantine_sales(spark, tables_dir):
+    """Stores the rejected records with their raw fields and broken rules,
+    and lists one row per record and rule."""
     from pyspark.sql import functions as F
 
     cars = _cars(spark, tables_dir)
-    rejected = sales_ops.quarantine_sales(_typed_sales(spark, tables_dir), cars)
-    return rejected.select("txn_ref", F.explode("rules").alias("rule"))
+    path = os.path.join(work_dir(spark, "quarantine"), "quarantine_sales")
+    sales_ops.quarantine_sales(_typed_sales(spark, tables_dir), cars).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select("txn_ref", F.explode("rules").alias("rule"))
 
 
 def _people_dimension(spark, tables_dir, column):

@@ -29,7 +29,7 @@ from autoledger.operators.catalog import (
     cars_from_dimensions,
     load_catalog,
 )
-from autoledger.operators.constraints import check_foreign_keys, check_unique
+from autoledger.operators.constraints import check_foreign_keys, check_rules, check_unique
 from autoledger.operators.keys import assign_sequential_ids
 from autoledger.operators.sales import (
     FACT_COLUMNS,
@@ -46,6 +46,8 @@ __all__ = [
     "WAREHOUSE_TABLES",
     "Warehouse",
     "LoadError",
+    "store_catalog",
+    "store_sales",
     "rebuild_warehouse",
     "table_row_counts",
     "append_sale_batches",
@@ -124,49 +126,69 @@ def _fail_on(violations: DataFrame, what: str) -> None:
         raise LoadError(f"{what} failed: {[tuple(r) for r in found]}")
 
 
-def rebuild_warehouse(
-    spark: SparkSession, raw_catalog: DataFrame, typed_sales: DataFrame, root: str
-) -> Warehouse:
-    """Rebuild every table under ``root`` from the raw inputs.
+def store_catalog(wh: Warehouse, raw_catalog: DataFrame) -> DataFrame:
+    """Load the catalogue into the brand, fuel and car dimensions of ``wh``.
 
-    Existing tables, views and the summary are replaced; running it twice
-    on the same input gives the same tables.  Keys and foreign keys are
-    checked before the fact is written.
+    Brand and fuel ids are assigned in name order, so a rerun writes the
+    same tables.  Cars breaking a length rule go to ``quarantine_catalog``
+    with their raw fields and rules.  Returns the stored cars with names.
     """
-    for view in WAREHOUSE_TABLES + ["annual_summary", "v_ventas_por_marca", "v_top_modelos"]:
-        spark.catalog.dropTempView(view)
-    wh = Warehouse(spark, root)
-
     cars = load_catalog(raw_catalog)
-    brands = build_brand_dimension(cars)
-    fuels = build_fuel_dimension(cars)
-    _write(brands, wh.path("dim_marca"))
-    _write(fuels, wh.path("dim_combustible"))
+    _write(build_brand_dimension(cars), wh.path("dim_marca"))
+    _write(build_fuel_dimension(cars), wh.path("dim_combustible"))
     brands, fuels = wh.table("dim_marca"), wh.table("dim_combustible")
-    _write(build_catalog(cars, brands, fuels), wh.path("dim_coche"))
+    dim_coche = build_catalog(cars, brands, fuels)
+    _fail_on(check_unique({"dim_marca": brands, "dim_combustible": fuels}), "key check")
+    _write(dim_coche, wh.path("dim_coche"))
+    _fail_on(check_unique({"dim_coche": wh.table("dim_coche")}), "key check")
     _write(catalog_rejects(raw_catalog), wh.path("quarantine_catalog"))
-    stored_cars = wh.cars()
-
-    fact = load_sales(typed_sales, stored_cars)
-    staged = {
-        "dim_marca": brands,
-        "dim_combustible": fuels,
-        "dim_coche": wh.table("dim_coche"),
-        "fact_sales": fact,
-    }
-    _fail_on(check_unique(staged), "key check")
+    return wh.cars()
+
+
+def store_sales(wh: Warehouse, typed_sales: DataFrame) -> DataFrame:
+    """Load the sales feed into the fact table and people dimensions of ``wh``.
+
+    Keys, business rules and foreign keys of the new fact are checked before
+    it is written; rejected records go to ``quarantine_sales`` with their
+    raw fields and every rule they break.  Needs the stored catalogue.
+    Returns the stored fact.
+    """
+    cars = wh.cars()
+    fact = load_sales(typed_sales, cars)
+    _fail_on(check_unique({"fact_sales": fact}), "key check")
+    _fail_on(check_rules(fact), "rule check")
     _fail_on(
         check_foreign_keys(
-            fact.select("txn_ref", F.col("coche_id").alias("car_id")), staged["dim_coche"], brands, fuels
+            fact.select("txn_ref", F.col("coche_id").alias("car_id")),
+            wh.table("dim_coche"),
+            wh.table("dim_marca"),
+            wh.table("dim_combustible"),
         ),
         "foreign key check",
     )
     _write(fact, wh.path("fact_sales"))
-    _write(quarantine_sales(typed_sales, stored_cars), wh.path("quarantine_sales"))
+    _write(quarantine_sales(typed_sales, cars), wh.path("quarantine_sales"))
     stored_fact = wh.sales()
     for table, column in PEOPLE_DIMENSIONS.items():
         _write(build_id_dimension(stored_fact, column), wh.path(table))
     _fail_on(check_unique({t: wh.table(t) for t in PEOPLE_DIMENSIONS}), "key check")
+    return wh.sales()
+
+
+def rebuild_warehouse(
+    spark: SparkSession, raw_catalog: DataFrame, typed_sales: DataFrame, root: str
+) -> Warehouse:
+    """Rebuild every table under ``root`` from the raw inputs.
+
+    Existing tables, views and the summary are replaced; running it twice
+    on the same input gives the same tables.  Keys, rules and foreign keys
+    are checked before the fact is written.
+    """
+    for view in WAREHOUSE_TABLES + ["annual_summary", "v_ventas_por_marca", "v_top_modelos"]:
+        spark.catalog.dropTempView(view)
+    wh = Warehouse(spark, root)
+    store_catalog(wh, raw_catalog)
+    store_sales(wh, typed_sales)
     refresh_annual_summary(wh)
     wh.register_views()
     return wh
