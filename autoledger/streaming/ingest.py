@@ -96,13 +96,19 @@ def sales_stream(spark: SparkSession, landing: str, max_files_per_trigger: int |
 
 def _judge(batch: DataFrame, cars: DataFrame) -> DataFrame:
     """Records with ``rules`` and ``accepted``: no broken rule, and for a
-    batch record, no broken rule in any record of its batch."""
+    batch record, no broken rule in any record of its batch.
+
+    Regular feed records (no ``batch_no``) are judged alone.  Only batch
+    records go through the window over their batch, which holds one batch
+    (a few hundred rows), so the feed never meets a single window partition.
+    """
     checked = with_broken_rules(batch, cars)
-    same_batch = Window.partitionBy("batch_no")
-    bad_in_batch = F.max(F.when(F.size("rules") > 0, 1).otherwise(0)).over(same_batch)
     clean = F.size("rules") == 0
-    accepted = F.when(F.col("batch_no").isNull(), clean).otherwise(clean & (bad_in_batch == 0))
-    return checked.withColumn("accepted", accepted)
+    feed = checked.filter(F.col("batch_no").isNull()).withColumn("accepted", clean)
+    same_batch = Window.partitionBy("batch_no")
+    bad_in_batch = F.max(F.when(clean, 0).otherwise(1)).over(same_batch)
+    batches = checked.filter(F.col("batch_no").isNotNull()).withColumn("accepted", clean & (bad_in_batch == 0))
+    return feed.unionByName(batches)
 
 
 def _write_batch_folder(df: DataFrame, path: str, batch_id: int) -> None:
