@@ -454,3 +454,21 @@ def approx_distinct_customers_by_brand(spark, tables_dir):
 
 def approx_ticket_quantiles_by_country(spark, tables_dir):
     return monitoring.approx_ticket_quantiles_by_country(load(spark, tables_dir)[1])
+
+
+def quarantine_catalog(spark, tables_dir):
+    """Rejected catalogue rows with their raw fields, one row per broken rule."""
+    from pyspark.sql import functions as F
+
+    rejected = catalog_ops.catalog_rejects(_raw_catalog(spark, tables_dir))
+    return rejected.select("car_id", "brand", "model", F.explode("rules").alias("rule"))
+
+
+def arrival_lag_profile(spark, tables_dir):
+    """Accepted sales per band of days between sale date and first arrival."""
+    from pyspark.sql import functions as F
+
+    cars = _cars(spark, tables_dir)
+    checked = sales_ops.with_broken_rules(sales_ops.dedupe_sale_feed(_typed_sales(spark, tables_dir)), cars)
+    accepted = checked.filter(F.size("rules") == 0)
+    return monitoring.arrival_lag_profile(accepted)

@@ -10,15 +10,18 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from autoledger.functions.measures import percent
 from autoledger.plans.common import MONEY, with_car_attributes
 
 __all__ = [
     "revenue_reconciliation",
     "approx_distinct_customers_by_brand",
     "approx_ticket_quantiles_by_country",
+    "ARRIVAL_BANDS",
+    "arrival_lag_profile",
 ]
 
 
@@ -107,3 +110,45 @@ def approx_ticket_quantiles_by_country(sales: DataFrame, accuracy: int = 20000)
         )
         .orderBy("country")
     )
+
+
+# Bands of days between a sale's date and its first arrival: (label, lowest
+# day, highest day), both inclusive, None meaning open.
+ARRIVAL_BANDS: list[tuple[str, int | None, int | None]] = [
+    ("same day", None, 0),
+    ("1-7 days", 1, 7),
+    ("8-29 days", 8, 29),
+    ("30-99 days", 30, 99),
+    ("100-499 days", 100, 499),
+    ("500+ days", 500, None),
+]
+
+
+def arrival_lag_profile(accepted_with_arrival: DataFrame) -> DataFrame:
+    """Accepted sales per band of days from sale date to first arrival.
+
+    Input: accepted sales with ``sale_date`` and ``received_at`` (first
+    arrival).  Shows how long totals keyed by sale date keep changing.
+    Columns: banda, desde_dias, num_ventas, ingresos, pct_ventas.
+    """
+    lag = F.datediff(F.to_date("received_at"), F.col("sale_date"))
+    band = None
+    for label, low, high in ARRIVAL_BANDS:
+        test = F.lit(True)
+        if low is not None:
+            test = test & (lag >= low)
+        if high is not None:
+            test = test & (lag <= high)
+        band = F.when(test, F.lit(label)) if band is None else band.when(test, F.lit(label))
+    lows = {label: (low if low is not None else 0) for label, low, _ in ARRIVAL_BANDS}
+    order = F.create_map(*[x for label in lows for x in (F.lit(label), F.lit(lows[label]))])
+    grouped = accepted_with_arrival.groupBy(band.alias("banda")).agg(
+        F.count(F.lit(1)).alias("num_ventas"), F.sum("total_price").cast(MONEY).alias("ingresos")
+    )
+    return grouped.select(
+        "banda",
+        order[F.col("banda")].alias("desde_dias"),
+        "num_ventas",
+        "ingresos",
+        percent(F.col("num_ventas"), F.sum("num_ventas").over(Window.partitionBy()), 1, scale=0).alias("pct_ventas"),
+    ).orderBy("desde_dias")

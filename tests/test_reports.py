@@ -114,3 +114,20 @@ def test_brand_revenue_sql_function_matches_the_join_form(spark, loaded, sf_smal
     via_join = business.brand_revenue_lookup(cars, sales, probes)
     assert sorted(map(tuple, via_sql.collect())) == sorted(map(tuple, via_join.collect()))
     assert spark.sql(f"SELECT {name}(NULL)").first()[0] == Decimal("0.00")
+
+
+def test_arrival_bands_cover_every_accepted_sale(spark, sf_small):
+    profile = jobs.arrival_lag_profile(spark, sf_small).collect()
+    accepted = jobs.load(spark, sf_small)[1].count()
+    assert sum(r["num_ventas"] for r in profile) == accepted
+    assert [r["desde_dias"] for r in profile] == sorted(r["desde_dias"] for r in profile)
+
+
+def test_catalogue_quarantine_lists_exactly_the_cars_not_loaded(spark, sf_small):
+    from autoledger.sources import raw
+
+    raw_catalog = raw.read_catalog_raw(spark, jobs.table_path(sf_small, "car_catalog"))
+    loaded = {r[0] for r in jobs.load(spark, sf_small)[0].select("coche_id").collect()}
+    rejected = {r[0] for r in jobs.quarantine_catalog(spark, sf_small).select("car_id").collect()}
+    every = {r[0] for r in raw_catalog.select("car_id").distinct().collect()}
+    assert not loaded & rejected and loaded | rejected == every
