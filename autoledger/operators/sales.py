@@ -31,6 +31,9 @@ __all__ = [
     "FACT_COLUMNS",
     "dedupe_sale_feed",
     "with_broken_rules",
+    "checked_sales",
+    "accepted_from_checked",
+    "rejected_from_checked",
     "accepted_sales",
     "quarantine_sales",
     "assign_sale_ids",
@@ -144,9 +147,13 @@ def with_broken_rules(deduped: DataFrame, cars: DataFrame) -> DataFrame:
     return joined.select(*deduped.columns, rules.alias("rules"))
 
 
-def accepted_sales(typed: DataFrame, cars: DataFrame) -> DataFrame:
-    """The accepted sales, without ids: one row per txn_ref breaking no rule."""
-    checked = with_broken_rules(dedupe_sale_feed(typed), cars)
+def checked_sales(typed: DataFrame, cars: DataFrame) -> DataFrame:
+    """The de-duplicated feed with the array of rules each record breaks."""
+    return with_broken_rules(dedupe_sale_feed(typed), cars)
+
+
+def accepted_from_checked(checked: DataFrame) -> DataFrame:
+    """Accepted sales (no broken rule) from ``checked_sales`` rows."""
     return checked.filter(F.size("rules") == 0).select(
         "txn_ref",
         "sale_date",
@@ -162,10 +169,19 @@ def accepted_sales(typed: DataFrame, cars: DataFrame) -> DataFrame:
     )
 
 
+def rejected_from_checked(checked: DataFrame) -> DataFrame:
+    """Rejected records with raw fields, copy count and rules, from ``checked_sales`` rows."""
+    return checked.filter(F.size("rules") > 0)
+
+
+def accepted_sales(typed: DataFrame, cars: DataFrame) -> DataFrame:
+    """The accepted sales, without ids: one row per txn_ref breaking no rule."""
+    return accepted_from_checked(checked_sales(typed, cars))
+
+
 def quarantine_sales(typed: DataFrame, cars: DataFrame) -> DataFrame:
     """Every rejected record with its raw fields, copy count and broken rules."""
-    checked = with_broken_rules(dedupe_sale_feed(typed), cars)
-    return checked.filter(F.size("rules") > 0)
+    return rejected_from_checked(checked_sales(typed, cars))
 
 
 def assign_sale_ids(sales: DataFrame, start: int = 0) -> DataFrame:

@@ -16,6 +16,7 @@ function that changes a table reads it again afterwards.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,11 +34,13 @@ from autoledger.operators.constraints import check_foreign_keys, check_rules, ch
 from autoledger.operators.keys import assign_sequential_ids
 from autoledger.operators.sales import (
     FACT_COLUMNS,
+    accepted_from_checked,
     accepted_sales,
+    assign_sale_ids,
     build_id_dimension,
+    checked_sales,
     dedupe_sale_feed,
-    load_sales,
-    quarantine_sales,
+    rejected_from_checked,
     with_broken_rules,
 )
 from autoledger.plans.views import annual_summary
@@ -120,6 +123,18 @@ def _write(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
+def _write_all(writes: list[tuple[DataFrame, str]], parallel: int = 4) -> None:
+    """Write independent tables as concurrent Spark jobs.
+
+    Each write is a separate job; submitting them from a few threads lets the
+    scheduler run their tasks side by side instead of leaving executors idle
+    between small jobs.  The first failure is raised.
+    """
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        for future in [pool.submit(_write, df, path) for df, path in writes]:
+            future.result()
+
+
 def _fail_on(violations: DataFrame, what: str) -> None:
     found = violations.limit(5).collect()
     if found:
@@ -134,8 +149,12 @@ def store_catalog(wh: Warehouse, raw_catalog: DataFrame) -> DataFrame:
     with their raw fields and rules.  Returns the stored cars with names.
     """
     cars = load_catalog(raw_catalog)
-    _write(build_brand_dimension(cars), wh.path("dim_marca"))
-    _write(build_fuel_dimension(cars), wh.path("dim_combustible"))
+    _write_all(
+        [
+            (build_brand_dimension(cars), wh.path("dim_marca")),
+            (build_fuel_dimension(cars), wh.path("dim_combustible")),
+        ]
+    )
     brands, fuels = wh.table("dim_marca"), wh.table("dim_combustible")
     dim_coche = build_catalog(cars, brands, fuels)
     _fail_on(check_unique({"dim_marca": brands, "dim_combustible": fuels}), "key check")
@@ -154,7 +173,9 @@ def store_sales(wh: Warehouse, typed_sales: DataFrame) -> DataFrame:
     Returns the stored fact.
     """
     cars = wh.cars()
-    fact = load_sales(typed_sales, cars)
+    # Validate once; the fact and the quarantine both come from this result.
+    checked = checked_sales(typed_sales, cars).checkpoint(eager=True)
+    fact = assign_sale_ids(accepted_from_checked(checked)).select(*FACT_COLUMNS)
     _fail_on(check_unique({"fact_sales": fact}), "key check")
     _fail_on(check_rules(fact), "rule check")
     _fail_on(
@@ -167,10 +188,11 @@ def store_sales(wh: Warehouse, typed_sales: DataFrame) -> DataFrame:
         "foreign key check",
     )
     _write(fact, wh.path("fact_sales"))
-    _write(quarantine_sales(typed_sales, cars), wh.path("quarantine_sales"))
     stored_fact = wh.sales()
-    for table, column in PEOPLE_DIMENSIONS.items():
-        _write(build_id_dimension(stored_fact, column), wh.path(table))
+    _write_all(
+        [(rejected_from_checked(checked), wh.path("quarantine_sales"))]
+        + [(build_id_dimension(stored_fact, column), wh.path(table)) for table, column in PEOPLE_DIMENSIONS.items()]
+    )
     _fail_on(check_unique({t: wh.table(t) for t in PEOPLE_DIMENSIONS}), "key check")
     return wh.sales()
 
