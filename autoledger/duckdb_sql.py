@@ -19,7 +19,7 @@ def _read(name: str) -> str:
 
 
 def available() -> list[str]:
-    """Names of the jobs that have reference SQL."""
+    """Names of the jobs that have DuckDB SQL."""
     folder = resources.files("autoledger").joinpath("sql")
     return sorted(
         p.name[: -len(".sql")] for p in folder.iterdir() if p.name.endswith(".sql") and p.name != "warehouse.sql"

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly what the DuckDB query states,
+"""Every job with DuckDB SQL returns exactly what the DuckDB query states,
 on the smallest tables and on the odd tables (nulls, repeats, repeated keys)."""
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from autoledger import jobs, reference_sql
+from autoledger import jobs, duckdb_sql
 
 RAW_TABLES = ["car_catalog", "sale_feed", "sale_batches", "markets", "brand_probes"]
 
@@ -42,9 +42,9 @@ def _folders(data_root):
     return folders
 
 
-@pytest.mark.parametrize("name", reference_sql.available())
-def test_job_matches_reference_sql(spark, data_root, name):
+@pytest.mark.parametrize("name", duckdb_sql.available())
+def test_job_matches_duckdb_sql(spark, data_root, name):
     for folder in _folders(data_root):
-        expected = _duck(folder).execute(reference_sql.query_sql(name)).fetchall()
+        expected = _duck(folder).execute(duckdb_sql.query_sql(name)).fetchall()
         result = getattr(jobs, name)(spark, folder)
         assert _rows(result.collect()) == _rows(expected), f"{name} differs on {folder}"
