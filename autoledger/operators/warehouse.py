@@ -6,7 +6,9 @@ Tables are Parquet directories under one root folder:
     dim_salesperson, fact_sales      -- the seven warehouse tables
     annual_summary                   -- the stored yearly summary
     quarantine_catalog, quarantine_sales -- rejected input with broken rules
-    batch_log                        -- outcome of each appended sale batch
+    batch_log                        -- outcome of each batch of the last append
+    fact_sales_appended              -- appended batches, one folder per batch
+    applied_batches, sale_id_high    -- appended batch list and id high-water mark
 
 Writes use Spark's overwrite and append modes; the library never deletes a
 folder itself.  A DataFrame read from a table is not a snapshot, so every
@@ -21,6 +23,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from autoledger.operators.catalog import (
     build_brand_dimension,
@@ -106,7 +109,13 @@ class Warehouse:
         )
 
     def sales(self) -> DataFrame:
-        return self.table("fact_sales")
+        """The fact: the loaded sales plus every appended batch."""
+        loaded = self.table("fact_sales")
+        try:
+            appended = self.table("fact_sales_appended").select(*loaded.columns)
+        except AnalysisException:
+            return loaded
+        return loaded.unionByName(appended)
 
     def register_views(self) -> None:
         """Expose the tables and the two sales views as temporary views."""
@@ -188,7 +197,8 @@ def store_sales(wh: Warehouse, typed_sales: DataFrame) -> DataFrame:
         "foreign key check",
     )
     _write(fact, wh.path("fact_sales"))
-    stored_fact = wh.sales()
+    stored_fact = wh.table("fact_sales")
+    _record_high_water(wh, stored_fact.agg(F.max("sale_id")).first()[0] or 0)
     _write_all(
         [(rejected_from_checked(checked), wh.path("quarantine_sales"))]
         + [(build_id_dimension(stored_fact, column), wh.path(table)) for table, column in PEOPLE_DIMENSIONS.items()]
@@ -197,6 +207,17 @@ def store_sales(wh: Warehouse, typed_sales: DataFrame) -> DataFrame:
     return wh.sales()
 
 
+def _clear_appends(wh: Warehouse) -> None:
+    """Replace the appended batches and their list with empty tables."""
+    fact = wh.table("fact_sales").select(*FACT_COLUMNS)
+    empty = fact.limit(0).withColumn("batch_no", F.lit(None).cast("int"))
+    empty.write.mode("overwrite").partitionBy("batch_no").parquet(wh.path("fact_sales_appended"))
+    empty_log = wh.spark.createDataFrame(
+        [], "batch_no int, first_sale_id bigint, last_sale_id bigint, rows bigint"
+    )
+    _write(empty_log, wh.path("applied_batches"))
+
+
 def rebuild_warehouse(
     spark: SparkSession, raw_catalog: DataFrame, typed_sales: DataFrame, root: str
 ) -> Warehouse:
@@ -211,6 +232,7 @@ def rebuild_warehouse(
     wh = Warehouse(spark, root)
     store_catalog(wh, raw_catalog)
     store_sales(wh, typed_sales)
+    _clear_appends(wh)
     refresh_annual_summary(wh)
     wh.register_views()
     return wh
@@ -241,37 +263,80 @@ def _batch_status(checked: DataFrame) -> DataFrame:
     )
 
 
+def _high_water(wh: Warehouse) -> int:
+    """Largest sale id handed out so far (0 for an empty warehouse).
+
+    Read from a one-row table kept next to the fact, so finding it costs
+    nothing however large the fact is.
+    """
+    try:
+        value = wh.table("sale_id_high").agg(F.max("sale_id")).first()[0]
+    except AnalysisException:
+        value = None
+    return int(value or 0)
+
+
+def _record_high_water(wh: Warehouse, value: int) -> None:
+    spark = wh.spark
+    _write(spark.createDataFrame([(int(value),)], "sale_id bigint"), wh.path("sale_id_high"))
+
+
+def _applied_batches(wh: Warehouse) -> DataFrame | None:
+    try:
+        return wh.table("applied_batches")
+    except AnalysisException:
+        return None
+
+
 def append_sale_batches(wh: Warehouse, typed_batches: DataFrame) -> DataFrame:
     """Append each sale batch whose rows all pass the load rules.
 
-    A batch with any bad row adds nothing.  New sales get ids above every
-    stored id, in (batch_no, txn_ref) order; unknown customers, dealers and
-    salespeople are added to their dimensions; the summary is refreshed.
-    Rows whose txn_ref is already stored are not appended again, so a rerun
-    changes nothing.  Returns the stored per-batch outcome.
+    A batch with any bad row adds nothing.  New sales get ids above every id
+    handed out before, in (batch_no, txn_ref) order; unknown customers,
+    dealers and salespeople are added to their dimensions; the summary is
+    refreshed.  Returns the stored per-batch outcome.
+
+    Accepted batches are written to ``fact_sales_appended`` in one folder per
+    batch number, in overwrite mode, and listed in ``applied_batches`` once
+    written.  A rerun skips listed batches, and a batch interrupted before it
+    was listed is rewritten in place, so no batch is ever appended twice.
+    The id high-water mark is raised before rows are written, so an
+    interrupted append can leave a gap in ids but never reuse one.
     """
     cars = wh.cars()
     checked = with_broken_rules(dedupe_sale_feed(typed_batches), cars)
     _write(_batch_status(checked).orderBy("batch_no"), wh.path("batch_log"))
     status = wh.table("batch_log")
 
-    good = status.filter("accepted").select("batch_no")
-    stored = wh.sales()
-    fresh = (
-        checked.join(good, "batch_no", "left_semi")
-        .join(stored.select("txn_ref"), "txn_ref", "left_anti")
-        .select(*[c for c in checked.columns if c != "rules"])
-    )
-    start = stored.agg(F.max("sale_id")).first()[0] or 0
+    todo = status.filter("accepted").select("batch_no")
+    applied = _applied_batches(wh)
+    if applied is not None:
+        todo = todo.join(applied.select("batch_no"), "batch_no", "left_anti")
+    fresh = checked.join(todo, "batch_no", "left_semi").select(*[c for c in checked.columns if c != "rules"])
+    start = _high_water(wh)
     new_rows = assign_sequential_ids(
         fresh.withColumnRenamed("car_id", "coche_id"), ["batch_no", "txn_ref"], "sale_id", start=start
-    ).select(*FACT_COLUMNS)
-    _write(new_rows, wh.path("fact_sales"), mode="append")
-
-    for table, column in PEOPLE_DIMENSIONS.items():
-        known = wh.table(table)
-        added = new_rows.select(column).distinct().join(known, column, "left_anti")
-        _write(added, wh.path(table), mode="append")
+    )
+    added = new_rows.groupBy("batch_no").agg(
+        F.min("sale_id").alias("first_sale_id"),
+        F.max("sale_id").alias("last_sale_id"),
+        F.count(F.lit(1)).alias("rows"),
+    ).checkpoint(eager=True)
+    highest = added.agg(F.max("last_sale_id")).first()[0]
+    if highest is not None:
+        _record_high_water(wh, highest)
+        (
+            new_rows.select(*FACT_COLUMNS, "batch_no")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_no")
+            .parquet(wh.path("fact_sales_appended"))
+        )
+        for table, column in PEOPLE_DIMENSIONS.items():
+            known = wh.table(table)
+            unseen = new_rows.select(column).distinct().join(known, column, "left_anti")
+            _write(unseen, wh.path(table), mode="append")
+        _write(added, wh.path("applied_batches"), mode="append")
     refresh_annual_summary(wh)
     return status.orderBy("batch_no")
 
@@ -279,15 +344,13 @@ def append_sale_batches(wh: Warehouse, typed_batches: DataFrame) -> DataFrame:
 def preview_sales(wh: Warehouse, trial: DataFrame) -> DataFrame:
     """Stage trial sales on top of the stored fact without writing anything.
 
-    Invalid trial rows are dropped.  Staged rows get ids above every stored
-    id in txn_ref order.  Returns the staged fact (stored rows plus trial
-    rows); any report can run on it, and discarding it is the rollback.
+    Invalid trial rows are dropped.  Staged rows get ids above every id
+    handed out, in txn_ref order.  Returns the staged fact (stored rows plus
+    trial rows); any report can run on it, and discarding it is the rollback.
     """
-    stored = wh.sales()
     valid = accepted_sales(trial, wh.cars())
-    start = stored.agg(F.max("sale_id")).first()[0] or 0
-    staged = assign_sequential_ids(valid, ["txn_ref"], "sale_id", start=start).select(*FACT_COLUMNS)
-    return stored.select(*FACT_COLUMNS).unionByName(staged)
+    staged = assign_sequential_ids(valid, ["txn_ref"], "sale_id", start=_high_water(wh)).select(*FACT_COLUMNS)
+    return wh.sales().select(*FACT_COLUMNS).unionByName(staged)
 
 
 # Fact layouts -------------------------------------------------------------
