@@ -472,3 +472,14 @@ def arrival_lag_profile(spark, tables_dir):
     checked = sales_ops.with_broken_rules(sales_ops.dedupe_sale_feed(_typed_sales(spark, tables_dir)), cars)
     accepted = checked.filter(F.size("rules") == 0)
     return monitoring.arrival_lag_profile(accepted)
+
+
+def batch_outcomes(spark, tables_dir):
+    """Per sale batch, whether it would be appended and which rules its bad rows break."""
+    checked = sales_ops.checked_sales(_batches(spark, tables_dir), _cars(spark, tables_dir))
+    return monitoring.batch_outcomes(checked)
+
+
+def dealer_country_spread(spark, tables_dir):
+    """Per dealer, the countries and salespeople it sells with."""
+    return monitoring.dealer_country_spread(load(spark, tables_dir)[1])

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from autoledger.functions.measures import percent
+from autoledger.operators.sales import SALE_RULES
 from autoledger.plans.common import MONEY, with_car_attributes
 
 __all__ = [
@@ -22,6 +23,8 @@ __all__ = [
     "approx_ticket_quantiles_by_country",
     "ARRIVAL_BANDS",
     "arrival_lag_profile",
+    "batch_outcomes",
+    "dealer_country_spread",
 ]
 
 
@@ -152,3 +155,53 @@ def arrival_lag_profile(accepted_with_arrival: DataFrame) -> DataFrame:
         "ingresos",
         percent(F.col("num_ventas"), F.sum("num_ventas").over(Window.partitionBy()), 1, scale=0).alias("pct_ventas"),
     ).orderBy("desde_dias")
+
+
+def batch_outcomes(checked_batches: DataFrame) -> DataFrame:
+    """Per sale batch: accepted or rejected, and the rules its bad rows break.
+
+    Input: de-duplicated batch records with ``batch_no`` and ``rules`` (the
+    array of load rules each record breaks).  A batch is accepted when no
+    record breaks a rule, as the appender decides.  Columns: batch_no,
+    accepted, rows, bad_rows, broken_rules (the broken rule names in load
+    order, comma-separated; NULL for an accepted batch), and one
+    ``bad_<rule>`` count per rule.
+
+    Every measure is a fixed-width count, so the single aggregation combines
+    map-side and a batch holding most of the rows costs no more memory.
+    """
+    bad = F.size("rules") > 0
+    per_rule = [F.count_if(F.array_contains("rules", rule)).alias(f"bad_{rule}") for rule in SALE_RULES]
+    grouped = checked_batches.groupBy("batch_no").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(bad).alias("bad_rows"), *per_rule
+    )
+    named = [F.when(F.col(f"bad_{rule}") > 0, F.lit(rule)) for rule in SALE_RULES]
+    return grouped.select(
+        "batch_no",
+        (F.col("bad_rows") == 0).alias("accepted"),
+        "rows",
+        "bad_rows",
+        F.when(F.col("bad_rows") > 0, F.concat_ws(", ", *named)).alias("broken_rules"),
+        *[f"bad_{rule}" for rule in SALE_RULES],
+    ).orderBy("batch_no")
+
+
+def dealer_country_spread(sales: DataFrame) -> DataFrame:
+    """Per dealer: countries and salespeople it sells with, sales and revenue.
+
+    A dealer is not tied to one country or one staff list, so this shows how
+    far each one spreads.  The fact is first reduced to one row per (dealer,
+    country, salesperson) with map-side combining; the distinct counts then
+    run over those few rows, so a dealer holding a large share of the sales
+    adds no wide group.  Columns: dealer_id, num_paises, num_vendedores,
+    num_ventas, ingresos; widest spread first.
+    """
+    triples = sales.groupBy("dealer_id", "country", "salesperson_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("total_price").alias("_revenue")
+    )
+    return triples.groupBy("dealer_id").agg(
+        F.count_distinct("country").alias("num_paises"),
+        F.count_distinct("salesperson_id").alias("num_vendedores"),
+        F.sum("_n").alias("num_ventas"),
+        F.sum("_revenue").cast(MONEY).alias("ingresos"),
+    ).orderBy(F.desc("num_paises"), F.desc("num_vendedores"), "dealer_id")

@@ -131,3 +131,29 @@ def test_catalogue_quarantine_lists_exactly_the_cars_not_loaded(spark, sf_small)
     rejected = {r[0] for r in jobs.quarantine_catalog(spark, sf_small).select("car_id").collect()}
     every = {r[0] for r in raw_catalog.select("car_id").distinct().collect()}
     assert not loaded & rejected and loaded | rejected == every
+
+
+def test_dealer_country_spread_matches_brute_force(spark):
+    from collections import defaultdict
+
+    rows = [
+        # Made-up sales: one dealer holds most rows, a salesperson sells for two dealers.
+        *[("DL1", "Chile", f"SP{i % 3}", Decimal("10.50")) for i in range(30)],
+        ("DL1", "Perú", "SP9", Decimal("1.00")),
+        ("DL2", "Perú", "SP9", Decimal("2.25")),
+        ("DL2", "Perú", "SP9", Decimal("2.25")),
+        ("DL3", "España", "SP4", Decimal("0.01")),
+    ]
+    sales = spark.createDataFrame(rows, "dealer_id string, country string, salesperson_id string, total_price decimal(14,2)")
+    got = [tuple(r) for r in monitoring.dealer_country_spread(sales).collect()]
+    groups = defaultdict(list)
+    for dealer, country, person, price in rows:
+        groups[dealer].append((country, person, price))
+    expected = sorted(
+        (
+            (d, len({c for c, _, _ in g}), len({p for _, p, _ in g}), len(g), sum(x for _, _, x in g))
+            for d, g in groups.items()
+        ),
+        key=lambda r: (-r[1], -r[2], r[0]),
+    )
+    assert got == expected

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from autoledger import jobs
 from autoledger.operators import warehouse
+from autoledger.operators.sales import SALE_RULES
 from autoledger.sources import raw
 
 
@@ -79,3 +80,19 @@ def test_layouts_keep_every_row(spark, sf_small, scratch):
     assert sorted(map(tuple, spark.read.parquet(by_country).select("txn_ref", "sale_id").collect())) == expected
     by_car = warehouse.write_fact_by_car(fact, "fact_by_car_test", os.path.join(scratch, "by_car"))
     assert sorted(map(tuple, by_car.select("txn_ref", "sale_id").collect())) == expected
+
+
+def test_batch_outcomes_agree_with_the_appender(spark, data_root, sf_small, scratch):
+    folder = os.path.join(data_root, "odd")
+    if not os.path.isdir(folder):
+        folder = sf_small
+    wh = _rebuild(spark, folder, os.path.join(scratch, "wh"))
+    batches = raw.read_sale_batches(spark, jobs.table_path(folder, "sale_batches"))
+    appended = warehouse.append_sale_batches(wh, batches).collect()
+    status = {r["batch_no"]: (r["accepted"], r["rows"], r["bad_rows"]) for r in appended}
+    outcomes = jobs.batch_outcomes(spark, folder).collect()
+    assert {r["batch_no"]: (r["accepted"], r["rows"], r["bad_rows"]) for r in outcomes} == status
+    for r in outcomes:
+        named = [] if r["broken_rules"] is None else r["broken_rules"].split(", ")
+        assert named == [rule for rule in SALE_RULES if r[f"bad_{rule}"] > 0]
+        assert r["accepted"] == (r["broken_rules"] is None)
