@@ -20,7 +20,10 @@ Streaming query reads it and, per micro-batch:
   new rows are aggregated; the previous snapshot is one row per key.
 
 Progress (source offsets and dedup state) lives in the checkpoint folder, so
-a stopped query resumes where it left off.  Late sales need no watermark:
+a stopped query resumes where it left off.  The dedup state holds one key
+per transaction ever seen; unless the session names a state store provider,
+the query uses the RocksDB provider, which keeps that state on executor
+disk rather than in executor memory and uploads only changes at each commit.  Late sales need no watermark:
 totals are keyed by sale date, not by arrival time, and are never closed.
 """
 
@@ -29,7 +32,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -55,6 +58,15 @@ __all__ = [
 # different micro-batches never collide and grow with arrival.
 ID_SHIFT = 32
 
+# State store settings used when the session sets none: RocksDB-backed state
+# with changelog checkpointing.
+STATE_STORE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class StreamTables:
@@ -98,16 +110,21 @@ def _judge(batch: DataFrame, cars: DataFrame) -> DataFrame:
     """Records with ``rules`` and ``accepted``: no broken rule, and for a
     batch record, no broken rule in any record of its batch.
 
-    Regular feed records (no ``batch_no``) are judged alone.  Only batch
-    records go through the window over their batch, which holds one batch
-    (a few hundred rows), so the feed never meets a single window partition.
+    Regular feed records (no ``batch_no``) are judged alone.  A batch's
+    verdict is a grouped count of its bad records (combined map-side, one
+    row per batch) joined back to the batch records, so a batch of any size
+    is judged across many tasks and never gathered into one.
     """
     checked = with_broken_rules(batch, cars)
     clean = F.size("rules") == 0
     feed = checked.filter(F.col("batch_no").isNull()).withColumn("accepted", clean)
-    same_batch = Window.partitionBy("batch_no")
-    bad_in_batch = F.max(F.when(clean, 0).otherwise(1)).over(same_batch)
-    batches = checked.filter(F.col("batch_no").isNotNull()).withColumn("accepted", clean & (bad_in_batch == 0))
+    batch_rows = checked.filter(F.col("batch_no").isNotNull())
+    verdicts = batch_rows.groupBy("batch_no").agg((F.count_if(~clean) == 0).alias("_batch_clean"))
+    batches = (
+        batch_rows.join(verdicts, "batch_no", "inner")
+        .withColumn("accepted", clean & F.col("_batch_clean"))
+        .drop("_batch_clean")
+    )
     return feed.unionByName(batches)
 
 
@@ -192,6 +209,9 @@ def run_sales_stream(
     query stops.  Calling it again with the same ``tables`` resumes from the
     saved progress and processes only files that landed since.
     """
+    for key, value in STATE_STORE_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     stream = sales_stream(spark, landing, max_files_per_trigger).dropDuplicates(["txn_ref"])
     query = (
         stream.writeStream.foreachBatch(lambda df, bid: process_micro_batch(df, bid, cars, tables))
