@@ -34,7 +34,6 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from autoledger.operators.keys import assign_sequential_ids
 from autoledger.operators.sales import FACT_COLUMNS, with_broken_rules
@@ -132,18 +131,36 @@ def _write_batch_folder(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(os.path.join(path, f"micro_batch={batch_id}"))
 
 
+def _complete_versions(spark: SparkSession, path: str) -> list[int]:
+    """Version numbers of the fully written snapshots under ``path``.
+
+    Lists the ``version=N`` folders one level down (names only, no file is
+    opened), keeping those whose write committed its success marker, so the
+    cost does not grow with the number of files in older versions.
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    versions = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("version="):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                versions.append(int(name[len("version="):]))
+    return versions
+
+
 def read_snapshot(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    """Latest version of a versioned summary (below ``before`` if given)."""
-    try:
-        versions = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    if before is not None:
-        versions = versions.filter(F.col("version") < before)
-    latest = versions.agg(F.max("version")).first()[0]
-    if latest is None:
+    """Latest version of a versioned summary (below ``before`` if given).
+
+    Only the chosen version's folder is read.
+    """
+    versions = [v for v in _complete_versions(spark, path) if before is None or v < before]
+    if not versions:
         return None
-    return versions.filter(F.col("version") == latest).drop("version")
+    return spark.read.parquet(os.path.join(path, f"version={max(versions)}"))
 
 
 def _merge_into_snapshot(spark, path: str, delta: DataFrame, keys: list[str], version: int) -> None:
