@@ -105,16 +105,15 @@ def sales_stream(spark: SparkSession, landing: str, max_files_per_trigger: int |
     return type_sales(reader.parquet(landing))
 
 
-def _judge(batch: DataFrame, cars: DataFrame) -> DataFrame:
-    """Records with ``rules`` and ``accepted``: no broken rule, and for a
-    batch record, no broken rule in any record of its batch.
+def _judge(checked: DataFrame) -> DataFrame:
+    """Checked records (with ``rules``) plus ``accepted``: no broken rule,
+    and for a batch record, no broken rule in any record of its batch.
 
     Regular feed records (no ``batch_no``) are judged alone.  A batch's
     verdict is a grouped count of its bad records (combined map-side, one
     row per batch) joined back to the batch records, so a batch of any size
     is judged across many tasks and never gathered into one.
     """
-    checked = with_broken_rules(batch, cars)
     clean = F.size("rules") == 0
     feed = checked.filter(F.col("batch_no").isNull()).withColumn("accepted", clean)
     batch_rows = checked.filter(F.col("batch_no").isNotNull())
@@ -184,10 +183,12 @@ def _partials(sales: DataFrame, keys) -> DataFrame:
 def process_micro_batch(batch: DataFrame, batch_id: int, cars: DataFrame, tables: StreamTables) -> None:
     """Write one de-duplicated micro-batch: fact, quarantine and summaries."""
     spark = batch.sparkSession
-    # The judged rows feed several writes; keep them for this micro-batch.
-    # If an executor is lost the rows are recomputed from the replayable
-    # source micro-batch.
-    judged = _judge(batch, cars).persist()
+    # The de-duplicated rows are read several times (feed, batch records,
+    # batch verdicts, then accepted and rejected writes); keep them for this
+    # micro-batch so the stateful de-duplication runs once.  If an executor
+    # is lost the rows are recomputed from the replayable source micro-batch.
+    deduped = batch.persist()
+    judged = _judge(with_broken_rules(deduped, cars)).persist()
 
     accepted = judged.filter("accepted").withColumnRenamed("car_id", "coche_id")
     with_ids = assign_sequential_ids(
@@ -209,6 +210,7 @@ def process_micro_batch(batch: DataFrame, batch_id: int, cars: DataFrame, tables
         branded = stored.join(cars.select("coche_id", "marca"), "coche_id", "inner")
         _merge_into_snapshot(spark, tables.summary("brand"), _partials(branded, ["marca"]), ["marca"], batch_id)
     judged.unpersist()
+    deduped.unpersist()
 
 
 def run_sales_stream(
