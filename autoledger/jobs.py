@@ -483,3 +483,8 @@ def batch_outcomes(spark, tables_dir):
 def dealer_country_spread(spark, tables_dir):
     """Per dealer, the countries and salespeople it sells with."""
     return monitoring.dealer_country_spread(load(spark, tables_dir)[1])
+
+
+def customer_purchase_frequency(spark, tables_dir):
+    """Customers per number of purchases, with their revenue and share."""
+    return business.customer_purchase_frequency(load(spark, tables_dir)[1])

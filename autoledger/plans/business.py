@@ -43,6 +43,7 @@ __all__ = [
     "brand_revenue_lookup",
     "register_brand_revenue_function",
     "salesperson_share",
+    "customer_purchase_frequency",
 ]
 
 
@@ -359,3 +360,27 @@ def salesperson_share(sales: DataFrame) -> DataFrame:
         percent(F.col("ingresos"), F.sum("ingresos").over(dealer), 2).alias("pct_sobre_dealer"),
     ).orderBy("dealer_id", F.desc("ingresos"), "salesperson_id")
 
+
+
+def customer_purchase_frequency(sales: DataFrame) -> DataFrame:
+    """Customers grouped by their number of purchases: customers, revenue and
+    share of all customers (1 dp), fewest purchases first.
+
+    Shows how much revenue comes from repeat buyers.  The fact is reduced to
+    one row per customer with map-side combining, then to one row per
+    purchase count, so the share window sees only a handful of rows.
+    """
+    per_customer = sales.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("compras"), F.sum("total_price").alias("_revenue")
+    )
+    grouped = per_customer.groupBy("compras").agg(
+        F.count(F.lit(1)).alias("num_clientes"), F.sum("_revenue").cast(MONEY).alias("ingresos")
+    )
+    return grouped.select(
+        "compras",
+        "num_clientes",
+        "ingresos",
+        percent(F.col("num_clientes"), F.sum("num_clientes").over(Window.partitionBy()), 1, scale=0).alias(
+            "pct_clientes"
+        ),
+    ).orderBy("compras")

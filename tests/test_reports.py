@@ -157,3 +157,33 @@ def test_dealer_country_spread_matches_brute_force(spark):
         key=lambda r: (-r[1], -r[2], r[0]),
     )
     assert got == expected
+
+
+def test_customer_purchase_frequency_matches_brute_force(spark):
+    from collections import Counter, defaultdict
+
+    rows = [
+        # Made-up sales: one customer with many purchases, several with one or two.
+        *[("C1", Decimal("100.00")) for _ in range(25)],
+        ("C2", Decimal("5.50")),
+        ("C2", Decimal("4.50")),
+        ("C3", Decimal("0.01")),
+        ("C4", Decimal("7.00")),
+        ("C5", Decimal("1.00")),
+        ("C5", Decimal("2.00")),
+    ]
+    sales = spark.createDataFrame(rows, "customer_id string, total_price decimal(14,2)")
+    got = [tuple(r) for r in business.customer_purchase_frequency(sales).collect()]
+    purchases = Counter(c for c, _ in rows)
+    revenue = defaultdict(Decimal)
+    for c, price in rows:
+        revenue[c] += price
+    by_count = defaultdict(list)
+    for c, n in purchases.items():
+        by_count[n].append(c)
+    total = len(purchases)
+    expected = [
+        (n, len(cs), sum(revenue[c] for c in cs), (Decimal(100 * len(cs)) / total).quantize(Decimal("0.1"), "ROUND_HALF_UP"))
+        for n, cs in sorted(by_count.items())
+    ]
+    assert got == expected
