@@ -488,3 +488,8 @@ def dealer_country_spread(spark, tables_dir):
 def customer_purchase_frequency(spark, tables_dir):
     """Customers per number of purchases, with their revenue and share."""
     return business.customer_purchase_frequency(load(spark, tables_dir)[1])
+
+
+def brand_growth_by_year(spark, tables_dir):
+    """Yearly revenue per brand and its growth over the calendar year before."""
+    return business.brand_growth_by_year(*load(spark, tables_dir))

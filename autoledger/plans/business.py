@@ -44,6 +44,7 @@ __all__ = [
     "register_brand_revenue_function",
     "salesperson_share",
     "customer_purchase_frequency",
+    "brand_growth_by_year",
 ]
 
 
@@ -384,3 +385,30 @@ def customer_purchase_frequency(sales: DataFrame) -> DataFrame:
             "pct_clientes"
         ),
     ).orderBy("compras")
+
+
+def brand_growth_by_year(cars: DataFrame, sales: DataFrame) -> DataFrame:
+    """Per brand and sale year: sales, revenue, the brand's revenue in the
+    calendar year before, and the growth over it in percent (1 dp).
+
+    The previous year is the calendar year before, not the brand's previous
+    row: a brand with no sales in that year gets NULL previous revenue and
+    NULL growth, as does a previous revenue of zero.  The lag window runs
+    over the brand-year aggregate (one row per brand and year), partitioned
+    by brand.  Order: brand, then year.
+    """
+    yearly = _brand_periods(cars, sales, F.year("sale_date")).withColumnRenamed("_period", "anio")
+    by_brand = Window.partitionBy("marca").orderBy("anio")
+    prior_year = F.lag("anio").over(by_brand)
+    prior_revenue = F.when(prior_year == F.col("anio") - 1, F.lag("ingresos").over(by_brand))
+    with_prior = yearly.select("marca", "anio", "num_ventas", "ingresos", prior_revenue.alias("ingresos_anio_anterior"))
+    previous = F.col("ingresos_anio_anterior")
+    growth = F.when(previous != 0, percent(F.col("ingresos") - previous, previous, 1))
+    return with_prior.select(
+        "marca",
+        F.col("anio").cast("int").alias("anio"),
+        "num_ventas",
+        "ingresos",
+        "ingresos_anio_anterior",
+        growth.alias("crecimiento_pct"),
+    ).orderBy("marca", "anio")

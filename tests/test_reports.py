@@ -187,3 +187,27 @@ def test_customer_purchase_frequency_matches_brute_force(spark):
         for n, cs in sorted(by_count.items())
     ]
     assert got == expected
+
+
+def test_brand_growth_compares_with_the_calendar_year_before(spark):
+    import datetime
+
+    cars = spark.createDataFrame([(1, "ALFA"), (2, "ALFA"), (3, "BETA")], "coche_id long, marca string")
+    rows = [
+        # Made-up sales: ALFA sells in 2020, 2021 and 2023 (a gap year), BETA falls in 2021.
+        (1, datetime.date(2020, 3, 1), 1, Decimal("100.00")),
+        (2, datetime.date(2020, 7, 1), 1, Decimal("100.00")),
+        (1, datetime.date(2021, 1, 5), 2, Decimal("250.00")),
+        (2, datetime.date(2023, 5, 5), 1, Decimal("80.00")),
+        (3, datetime.date(2020, 1, 1), 1, Decimal("300.00")),
+        (3, datetime.date(2021, 1, 1), 1, Decimal("100.00")),
+    ]
+    sales = spark.createDataFrame(rows, "coche_id long, sale_date date, quantity int, total_price decimal(14,2)")
+    got = [tuple(r) for r in business.brand_growth_by_year(cars, sales).collect()]
+    assert got == [
+        ("ALFA", 2020, 2, Decimal("200.00"), None, None),
+        ("ALFA", 2021, 1, Decimal("250.00"), Decimal("200.00"), Decimal("25.0")),
+        ("ALFA", 2023, 1, Decimal("80.00"), None, None),
+        ("BETA", 2020, 1, Decimal("300.00"), None, None),
+        ("BETA", 2021, 1, Decimal("100.00"), Decimal("300.00"), Decimal("-66.7")),
+    ]
