@@ -493,3 +493,8 @@ def customer_purchase_frequency(spark, tables_dir):
 def brand_growth_by_year(spark, tables_dir):
     """Yearly revenue per brand and its growth over the calendar year before."""
     return business.brand_growth_by_year(*load(spark, tables_dir))
+
+
+def country_brand_mix(spark, tables_dir):
+    """Each country's five leading brands by revenue and their share of it."""
+    return business.country_brand_mix(*load(spark, tables_dir))

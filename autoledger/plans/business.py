@@ -45,6 +45,7 @@ __all__ = [
     "salesperson_share",
     "customer_purchase_frequency",
     "brand_growth_by_year",
+    "country_brand_mix",
 ]
 
 
@@ -412,3 +413,26 @@ def brand_growth_by_year(cars: DataFrame, sales: DataFrame) -> DataFrame:
         "ingresos_anio_anterior",
         growth.alias("crecimiento_pct"),
     ).orderBy("marca", "anio")
+
+
+def country_brand_mix(cars: DataFrame, sales: DataFrame, n: int = 5) -> DataFrame:
+    """Per country, its n leading brands by revenue with their share (1 dp)
+    of the country's revenue, ranked 1..n (ties by brand name).
+
+    Sales are first reduced per (car, country) with map-side combining, then
+    joined to one row per car and summed per (country, brand); the rank and
+    share windows, partitioned by country, run over those rows only.
+    """
+    per_car = sales.groupBy("coche_id", "country").agg(F.sum("total_price").alias("_revenue"))
+    mix = with_car_attributes(per_car, cars, ["marca"]).groupBy("country", "marca").agg(
+        F.sum("_revenue").cast(MONEY).alias("ingresos")
+    )
+    in_country = Window.partitionBy("country")
+    ranked = mix.select(
+        "country",
+        "marca",
+        "ingresos",
+        percent(F.col("ingresos"), F.sum("ingresos").over(in_country), 1).alias("pct_pais"),
+        F.row_number().over(in_country.orderBy(F.desc("ingresos"), F.asc("marca"))).cast("int").alias("ranking_en_pais"),
+    )
+    return ranked.filter(F.col("ranking_en_pais") <= n).orderBy("country", "ranking_en_pais")

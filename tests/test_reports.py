@@ -211,3 +211,22 @@ def test_brand_growth_compares_with_the_calendar_year_before(spark):
         ("BETA", 2020, 1, Decimal("300.00"), None, None),
         ("BETA", 2021, 1, Decimal("100.00"), Decimal("300.00"), Decimal("-66.7")),
     ]
+
+
+def test_country_brand_mix_keeps_the_leaders_of_each_country(spark):
+    cars = spark.createDataFrame([(i, f"B{i}") for i in range(1, 8)], "coche_id long, marca string")
+    rows = [
+        # Made-up sales: seven brands in Chile (two tie), one brand in Perú.
+        *[(i, "Chile", Decimal(10 * i)) for i in range(1, 8)],
+        (7, "Chile", Decimal("-10.00")),
+        (3, "Perú", Decimal("5.00")),
+    ]
+    sales = spark.createDataFrame(rows, "coche_id long, country string, total_price decimal(14,2)")
+    got = [tuple(r) for r in business.country_brand_mix(cars, sales).collect()]
+    chile_total = Decimal(sum(10 * i for i in range(1, 8)) - 10)
+    leaders = [("B6", 60), ("B7", 60), ("B5", 50), ("B4", 40), ("B3", 30)]
+    expected = [
+        ("Chile", b, Decimal(v).quantize(Decimal("0.01")), (Decimal(100 * v) / chile_total).quantize(Decimal("0.1"), "ROUND_HALF_UP"), k)
+        for k, (b, v) in enumerate(leaders, start=1)
+    ] + [("Perú", "B3", Decimal("5.00"), Decimal("100.0"), 1)]
+    assert got == expected
