@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from autoledger.llm import packing
+from autoledger.llm import packing, secrets
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -21,3 +22,18 @@ def tokenizer_path() -> str:
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every piece of every document with its place in a training sequence."""
     return packing.pack_documents(_read(spark, tables_dir, "documents"), tokenizer_path())
+
+
+def find_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, its secrets by kind and where they lie."""
+    found = secrets.find_secrets(_read(spark, tables_dir, "documents").select("doc_id", "text"))
+    base = F.filter("secret_spans", lambda s: s["rank"] < 3)
+    count = lambda rank: F.size(F.filter("secret_spans", lambda s: s["rank"] == rank)).cast("long")
+    return found.select(
+        "doc_id",
+        count(0).alias("n_assign"),
+        count(1).alias("n_access"),
+        count(2).alias("n_hex"),
+        F.sha2(secrets.span_list(base), 256).alias("base_sha256"),
+        secrets.span_list(F.col("secret_spans")).alias("spans"),
+    )
