@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from autoledger.llm import packing, secrets
+from autoledger.llm import decontamination, packing, quality, secrets
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -37,3 +37,14 @@ def find_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(secrets.span_list(base), 256).alias("base_sha256"),
         secrets.span_list(F.col("secret_spans")).alias("spans"),
     )
+
+
+def resample_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents drawn by their likeness to labelled good ones, with their weights."""
+    docs = _read(spark, tables_dir, "documents").select("doc_id", "text")
+    return quality.resample(docs, _read(spark, tables_dir, "labels")).select("doc_id", "log_weight", "draw")
+
+
+def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every passage of a benchmark item in a document."""
+    return decontamination.find_passages(_read(spark, tables_dir, "documents").select("doc_id", "text"), _read(spark, tables_dir, "benchmark"))

@@ -21,6 +21,9 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
+_KIND = np.full(256, 2, np.uint8)
+_KIND[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = 1
+_KIND[_SPACE] = 0
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -93,6 +96,19 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return starts, np.flatnonzero(last) + 1, np.searchsorted(starts, offsets)
 
 
+def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Like ``words``, but letters and digits are kept apart from other signs."""
+    kind = _KIND[data]
+    first = np.ones(len(data), bool)
+    first[1:] = kind[1:] != kind[:-1]
+    first[offsets[:-1][offsets[:-1] < len(data)]] = True
+    starts = np.flatnonzero(first)
+    ends = np.append(starts[1:], len(data))
+    some = kind[starts] > 0
+    starts = starts[some]
+    return starts, ends[some], np.searchsorted(starts, offsets)
+
+
 def is_space(data: np.ndarray) -> np.ndarray:
     """ASCII white space: the blank and the codes 9 to 13."""
     return _SPACE[data]
