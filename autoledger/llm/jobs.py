@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from autoledger.llm import decontamination, packing, quality, secrets
+from autoledger.llm import decontamination, packing, quality, secrets, similarity
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -48,3 +48,8 @@ def resample_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every passage of a benchmark item in a document."""
     return decontamination.find_passages(_read(spark, tables_dir, "documents").select("doc_id", "text"), _read(spark, tables_dir, "benchmark"))
+
+
+def link_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, the group of near copies that it belongs to."""
+    return similarity.link_documents(_read(spark, tables_dir, "documents"))
