@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from autoledger.llm import decontamination, packing, quality, secrets, similarity
+from autoledger.llm import decontamination, language, neighbours, packing, quality, secrets, similarity
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -53,3 +53,16 @@ def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def link_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, the group of near copies that it belongs to."""
     return similarity.link_documents(_read(spark, tables_dir, "documents"))
+
+
+def find_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    return neighbours.nearest(_read(spark, tables_dir, "embeddings"), "vec_id % 100 = 0")
+
+
+def predict_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learnt from four fifths of the labelled ones."""
+    docs = _read(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
+    network = language.learn(docs, ~held_out)
+    return language.predict(docs.select("doc_id", held_out.alias("held_out"), "text"), network).select("doc_id", "held_out", "lang_pred", "score")
