@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from autoledger.llm import decontamination, language, neighbours, packing, quality, secrets, similarity
+from autoledger.llm import decontamination, language, neighbours, packing, phrases, quality, repeats, secrets, similarity
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -19,6 +19,16 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def remove_repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of every document without the long stretches that occur more than once."""
+    return repeats.remove_repeats(_read(spark, tables_dir, "documents"), with_text=False)
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of every document without the passages that an earlier one has."""
+    return phrases.remove_repeats(_read(spark, tables_dir, "documents"), with_text=False)
+
+
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every piece of every document with its place in a training sequence."""
     return packing.pack_documents(_read(spark, tables_dir, "documents"), tokenizer_path())
