@@ -3,9 +3,11 @@
 A passage is any ``n`` consecutive words of one document.  Recurring passages are confirmed
 first: equal passages have the same lowest-hashed phrase inside, so only passages around
 phrases that several blocks of documents hold, or one block repeats, are compared by hash.
-Each block then compiles its recurring passages to an Aho-Corasick automaton whose letters
-are words, and streams all its documents through it to locate every occurrence.  A word goes
-if a passage over it also starts in a document with a smaller id.
+Each block then compiles its recurring passages to an Aho-Corasick automaton over
+numbered words, and streams all its documents through it to locate every occurrence.  The automaton
+holds stretches of half a passage, end to end, so that every passage contains one whole; where
+one occurs, the passages over it are compared by hash.  A word goes if a passage over it also
+starts in a document with a smaller id.
 
 Words are runs without ASCII white space, unchanged.  Null, empty and blank texts have none.
 Documents of equal id don't affect each other, and a null id counts as the largest.  Only
@@ -27,7 +29,7 @@ from autoledger.llm import blocks, textscan
 PHRASE = 5
 RESULT = "doc_id long, n_words long, n_removed long, kept_sha256 string, kept string"
 _LAST = np.iinfo(np.int64).max
-_LETTERS = 0x10F7FE  # code points without the surrogates and 0
+_LETTER_BITS = 5  # a word is written with few letters, as an automaton's states search theirs one by one
 _SHARED_PHRASE, _EARLIER = 0, 1
 
 
@@ -58,16 +60,19 @@ class Passages:
         """Where passages start that begin in a document with an id over ``first``."""
         if not len(hashes):
             return places
-        letters = np.unique(self.words, return_inverse=True)[1] % _LETTERS + 1
-        letters[letters >= 0xD800] += 0x800
-        text = letters.astype("<u4").tobytes().decode("utf-32-le")
-        automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for k, at in enumerate(places.tolist()):
-            automaton.add_word(text[at : at + self.n], k)
+        words = np.unique(self.words, return_inverse=True)[1]
+        width = -(-int(words.max()).bit_length() // _LETTER_BITS) or 1
+        text = (64 + (words[:, None] >> _LETTER_BITS * np.arange(width)) % (1 << _LETTER_BITS)).astype(np.uint8).tobytes().decode("ascii")
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        step = (self.n + 1) // 2
+        for at in (np.unique(-(-places // step) * step) * width).tolist():
+            automaton.add_word(text[at : at + step * width])
         automaton.make_automaton()
-        found = np.fromiter((x for pair in automaton.iter(text) for x in pair), np.int64).reshape(-1, 2)
-        at, which = found[:, 0] - self.n + 1, found[:, 1]
-        return at[self.inside[at] & (self.hashes[at] == hashes[which]) & (self.doc[at] > first[which])]
+        start = np.fromiter((end for end, _ in automaton.iter(text)), np.int64) // width - step + 1
+        near = textscan.covered(np.maximum(start - self.n + step, 0), start + 1, len(self.words))[: len(self.hashes)]
+        near = np.flatnonzero(near & self.inside)
+        recurring, which = blocks.places_in(self.hashes[near], hashes)
+        return near[recurring & (self.doc[near] > first[which])]
 
     def kept_texts(self, gone: np.ndarray) -> list[bytes]:
         """Each document's other words, joined by single spaces."""
