@@ -44,8 +44,8 @@ def _raw_catalog(spark, tables_dir):
     return raw.read_catalog_raw(spark, table_path(tables_dir, "car_catalog"))
 
 
-def _typed_sales(spark, tables_dir):
-    return raw.read_sales_raw(spark, table_path(tables_dir, "sale_feed"))
+def _typed_sales(spark, tables_dir, unread_text=False):
+    return raw.read_sales_raw(spark, table_path(tables_dir, "sale_feed"), unread_text=unread_text)
 
 
 def load(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -127,7 +127,7 @@ def load_sales(spark, tables_dir):
     reads the fact back."""
     wh = wh_ops.Warehouse(spark, work_dir(spark, "sales"))
     wh_ops.store_catalog(wh, _raw_catalog(spark, tables_dir))
-    return wh_ops.store_sales(wh, _typed_sales(spark, tables_dir)).select(*sales_ops.FACT_COLUMNS)
+    return wh_ops.store_sales(wh, _typed_sales(spark, tables_dir, unread_text=True)).select(*sales_ops.FACT_COLUMNS)
 
 
 def assign_sale_ids(spark, tables_dir):
@@ -142,7 +142,7 @@ def quarantine_sales(spark, tables_dir):
 
     cars = _cars(spark, tables_dir)
     path = os.path.join(work_dir(spark, "quarantine"), "quarantine_sales")
-    sales_ops.quarantine_sales(_typed_sales(spark, tables_dir), cars).write.mode("overwrite").parquet(path)
+    sales_ops.quarantine_sales(_typed_sales(spark, tables_dir, unread_text=True), cars).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select("txn_ref", F.explode("rules").alias("rule"))
 
 
@@ -232,7 +232,7 @@ def violation_summary(spark, tables_dir):
 
 def _rebuilt(spark, tables_dir, name):
     return wh_ops.rebuild_warehouse(
-        spark, _raw_catalog(spark, tables_dir), _typed_sales(spark, tables_dir), work_dir(spark, name)
+        spark, _raw_catalog(spark, tables_dir), _typed_sales(spark, tables_dir, unread_text=True), work_dir(spark, name)
     )
 
 

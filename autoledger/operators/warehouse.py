@@ -7,8 +7,10 @@ Tables are Parquet directories under one root folder:
     annual_summary                   -- the stored yearly summary
     quarantine_catalog, quarantine_sales -- rejected input with broken rules
     batch_log                        -- outcome of each batch of the last append
-    fact_sales_appended              -- appended batches, one folder per batch
-    applied_batches, sale_id_high    -- appended batch list and id high-water mark
+
+The fact has one folder for each load: the first for the feed, then one for each
+append run.  What was appended, and the largest id, are read from the fact itself,
+so a write either shows up everywhere or nowhere.
 
 Writes use Spark's overwrite and append modes; the library never deletes a
 folder itself.  A DataFrame read from a table is not a snapshot, so every
@@ -23,7 +25,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from autoledger.operators.catalog import (
     build_brand_dimension,
@@ -83,7 +84,7 @@ PEOPLE_DIMENSIONS = {
 
 
 class LoadError(RuntimeError):
-    """A constraint check failed; nothing was written."""
+    """A constraint check failed; the fact was not written."""
 
 
 @dataclass(frozen=True)
@@ -97,7 +98,8 @@ class Warehouse:
         return os.path.join(self.root, table)
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        stored = self.spark.read.parquet(self.path(name))
+        return stored.select(*FACT_COLUMNS) if name == "fact_sales" else stored
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in WAREHOUSE_TABLES}
@@ -110,15 +112,11 @@ class Warehouse:
 
     def sales(self) -> DataFrame:
         """The fact: the loaded sales plus every appended batch."""
-        loaded = self.table("fact_sales")
-        try:
-            appended = self.table("fact_sales_appended").select(*loaded.columns)
-        except AnalysisException:
-            return loaded
-        return loaded.unionByName(appended)
+        return self.table("fact_sales")
 
     def register_views(self) -> None:
-        """Expose the tables and the two sales views as temporary views."""
+        """Expose the tables, the two sales views and the brand revenue function."""
+        from autoledger.plans.business import register_brand_revenue_function
         from autoledger.plans.views import sales_by_brand, sales_by_model
 
         for name in WAREHOUSE_TABLES + ["annual_summary"]:
@@ -126,6 +124,7 @@ class Warehouse:
         cars, sales = self.cars(), self.sales()
         sales_by_brand(cars, sales).createOrReplaceTempView("v_ventas_por_marca")
         sales_by_model(cars, sales).createOrReplaceTempView("v_top_modelos")
+        register_brand_revenue_function(cars, sales)
 
 
 def _write(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -196,9 +195,10 @@ def store_sales(wh: Warehouse, typed_sales: DataFrame) -> DataFrame:
         ),
         "foreign key check",
     )
-    _write(fact, wh.path("fact_sales"))
+    # Replaces every load of the old fact, whatever the session's overwrite mode is.
+    first_load = fact.withColumns({"batch_no": F.lit(None).cast("int"), "load": F.lit(0)})
+    first_load.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("load").parquet(wh.path("fact_sales"))
     stored_fact = wh.table("fact_sales")
-    _record_high_water(wh, stored_fact.agg(F.max("sale_id")).first()[0] or 0)
     _write_all(
         [(rejected_from_checked(checked), wh.path("quarantine_sales"))]
         + [(build_id_dimension(stored_fact, column), wh.path(table)) for table, column in PEOPLE_DIMENSIONS.items()]
@@ -207,17 +207,6 @@ def store_sales(wh: Warehouse, typed_sales: DataFrame) -> DataFrame:
     return wh.sales()
 
 
-def _clear_appends(wh: Warehouse) -> None:
-    """Replace the appended batches and their list with empty tables."""
-    fact = wh.table("fact_sales").select(*FACT_COLUMNS)
-    empty = fact.limit(0).withColumn("batch_no", F.lit(None).cast("int"))
-    empty.write.mode("overwrite").partitionBy("batch_no").parquet(wh.path("fact_sales_appended"))
-    empty_log = wh.spark.createDataFrame(
-        [], "batch_no int, first_sale_id bigint, last_sale_id bigint, rows bigint"
-    )
-    _write(empty_log, wh.path("applied_batches"))
-
-
 def rebuild_warehouse(
     spark: SparkSession, raw_catalog: DataFrame, typed_sales: DataFrame, root: str
 ) -> Warehouse:
@@ -227,12 +216,12 @@ def rebuild_warehouse(
     on the same input gives the same tables.  Keys, rules and foreign keys
     are checked before the fact is written.
     """
+    spark.sql("DROP TEMPORARY FUNCTION IF EXISTS fn_total_ventas_marca")
     for view in WAREHOUSE_TABLES + ["annual_summary", "v_ventas_por_marca", "v_top_modelos"]:
         spark.catalog.dropTempView(view)
     wh = Warehouse(spark, root)
     store_catalog(wh, raw_catalog)
     store_sales(wh, typed_sales)
-    _clear_appends(wh)
     refresh_annual_summary(wh)
     wh.register_views()
     return wh
@@ -263,29 +252,9 @@ def _batch_status(checked: DataFrame) -> DataFrame:
     )
 
 
-def _high_water(wh: Warehouse) -> int:
-    """Largest sale id handed out so far (0 for an empty warehouse).
-
-    Read from a one-row table kept next to the fact, so finding it costs
-    nothing however large the fact is.
-    """
-    try:
-        value = wh.table("sale_id_high").agg(F.max("sale_id")).first()[0]
-    except AnalysisException:
-        value = None
-    return int(value or 0)
-
-
-def _record_high_water(wh: Warehouse, value: int) -> None:
-    spark = wh.spark
-    _write(spark.createDataFrame([(int(value),)], "sale_id bigint"), wh.path("sale_id_high"))
-
-
-def _applied_batches(wh: Warehouse) -> DataFrame | None:
-    try:
-        return wh.table("applied_batches")
-    except AnalysisException:
-        return None
+def _highest_id(wh: Warehouse) -> int:
+    """Largest sale id handed out so far (0 for an empty fact)."""
+    return wh.sales().agg(F.max("sale_id")).first()[0] or 0
 
 
 def append_sale_batches(wh: Warehouse, typed_batches: DataFrame) -> DataFrame:
@@ -293,64 +262,45 @@ def append_sale_batches(wh: Warehouse, typed_batches: DataFrame) -> DataFrame:
 
     A batch with any bad row adds nothing.  New sales get ids above every id
     handed out before, in (batch_no, txn_ref) order; unknown customers,
-    dealers and salespeople are added to their dimensions; the summary is
-    refreshed.  Returns the stored per-batch outcome.
-
-    Accepted batches are written to ``fact_sales_appended`` in one folder per
-    batch number, in overwrite mode, and listed in ``applied_batches`` once
-    written.  A rerun skips listed batches, and a batch interrupted before it
-    was listed is rewritten in place, so no batch is ever appended twice.
-    The id high-water mark is raised before rows are written, so an
-    interrupted append can leave a gap in ids but never reuse one.
+    dealers and salespeople are added to their dimensions; the summary and
+    the views are refreshed.  Returns the stored per-batch outcome.
+
+    All accepted batches of a run go to one new folder of ``fact_sales``.  A
+    rerun skips batches that the fact holds, so none is appended twice.
     """
     cars = wh.cars()
     checked = with_broken_rules(dedupe_sale_feed(typed_batches), cars)
     _write(_batch_status(checked).orderBy("batch_no"), wh.path("batch_log"))
     status = wh.table("batch_log")
 
-    todo = status.filter("accepted").select("batch_no")
-    applied = _applied_batches(wh)
-    if applied is not None:
-        todo = todo.join(applied.select("batch_no"), "batch_no", "left_anti")
+    stored = wh.spark.read.parquet(wh.path("fact_sales"))
+    applied = stored.filter("load > 0").select("batch_no").distinct()
+    todo = status.filter("accepted").select("batch_no").join(applied, "batch_no", "left_anti")
     fresh = checked.join(todo, "batch_no", "left_semi").select(*[c for c in checked.columns if c != "rules"])
-    start = _high_water(wh)
     new_rows = assign_sequential_ids(
-        fresh.withColumnRenamed("car_id", "coche_id"), ["batch_no", "txn_ref"], "sale_id", start=start
+        fresh.withColumnRenamed("car_id", "coche_id"), ["batch_no", "txn_ref"], "sale_id", start=_highest_id(wh)
     )
-    added = new_rows.groupBy("batch_no").agg(
-        F.min("sale_id").alias("first_sale_id"),
-        F.max("sale_id").alias("last_sale_id"),
-        F.count(F.lit(1)).alias("rows"),
-    ).checkpoint(eager=True)
-    highest = added.agg(F.max("last_sale_id")).first()[0]
-    if highest is not None:
-        _record_high_water(wh, highest)
-        (
-            new_rows.select(*FACT_COLUMNS, "batch_no")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_no")
-            .parquet(wh.path("fact_sales_appended"))
-        )
+    if not new_rows.isEmpty():
+        load = stored.agg(F.max("load")).first()[0] or 0
         for table, column in PEOPLE_DIMENSIONS.items():
             known = wh.table(table)
             unseen = new_rows.select(column).distinct().join(known, column, "left_anti")
             _write(unseen, wh.path(table), mode="append")
-        _write(added, wh.path("applied_batches"), mode="append")
+        _write(new_rows.select(*FACT_COLUMNS, "batch_no"), os.path.join(wh.path("fact_sales"), f"load={load + 1}"))
     refresh_annual_summary(wh)
+    wh.register_views()
     return status.orderBy("batch_no")
 
 
 def preview_sales(wh: Warehouse, trial: DataFrame) -> DataFrame:
-    """Stage trial sales on top of the stored fact without writing anything.
+    """Trial sales as the fact would hold them, without writing anything.
 
-    Invalid trial rows are dropped.  Staged rows get ids above every id
-    handed out, in txn_ref order.  Returns the staged fact (stored rows plus
-    trial rows); any report can run on it, and discarding it is the rollback.
+    Invalid trial rows are dropped.  The others get ids above every id handed
+    out, in txn_ref order.  For a report over all sales, union them with
+    ``wh.sales()``; discarding the result is the rollback.
     """
     valid = accepted_sales(trial, wh.cars())
-    staged = assign_sequential_ids(valid, ["txn_ref"], "sale_id", start=_high_water(wh)).select(*FACT_COLUMNS)
-    return wh.sales().select(*FACT_COLUMNS).unionByName(staged)
+    return assign_sequential_ids(valid, ["txn_ref"], "sale_id", start=_highest_id(wh)).select(*FACT_COLUMNS)
 
 
 # Fact layouts -------------------------------------------------------------
@@ -369,6 +319,7 @@ def write_fact_by_date(fact: DataFrame, path: str) -> None:
         .repartitionByRange("sale_date", "txn_ref")
         .sortWithinPartitions("sale_date", "txn_ref")
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
         .partitionBy("sale_year")
         .parquet(path)
     )

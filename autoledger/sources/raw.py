@@ -170,14 +170,19 @@ def read_sales_text(spark: SparkSession, path: str, fmt: str = "parquet") -> Dat
     return read_table(spark, path, SALES_RAW_SCHEMA, fmt)
 
 
-def type_sales(text: DataFrame) -> DataFrame:
+_PARSED = ["sale_date", "quantity", "unit_price", "total_price"]
+
+
+def type_sales(text: DataFrame, unread_text: bool = False) -> DataFrame:
     """Type each sales field; unparseable values become NULL, no row is dropped.
 
     Text ids, payment method and country are kept exactly as given.  Any
     extra columns of ``text`` (such as a batch number) are kept after txn_ref.
+    ``unread_text`` adds a column such as ``quantity_text`` for each typed field,
+    with the text that could not be read, for whoever mends the record.
     """
     extra = [c for c in text.columns if c not in {f.name for f in SALES_RAW_SCHEMA.fields}]
-    return text.select(
+    typed = text.select(
         "txn_ref",
         *extra,
         parse_iso_date(F.col("sale_date")).alias("sale_date"),
@@ -191,12 +196,14 @@ def type_sales(text: DataFrame) -> DataFrame:
         "payment_method",
         "country",
         "received_at",
+        *[text[c].alias(f"{c}_text") for c in _PARSED if unread_text],
     )
+    return typed.withColumns({f"{c}_text": F.when(F.col(c).isNull(), F.col(f"{c}_text")) for c in _PARSED if unread_text})
 
 
-def read_sales_raw(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_sales_raw(spark: SparkSession, path: str, fmt: str = "parquet", unread_text: bool = False) -> DataFrame:
     """The sales feed, typed; resent copies are still present."""
-    return type_sales(read_sales_text(spark, path, fmt))
+    return type_sales(read_sales_text(spark, path, fmt), unread_text)
 
 
 def read_sale_batches(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

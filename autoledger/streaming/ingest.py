@@ -55,7 +55,7 @@ __all__ = [
 
 # Ids of one micro-batch start at (batch id + 1) << ID_SHIFT, so ids from
 # different micro-batches never collide and grow with arrival.
-ID_SHIFT = 32
+ID_SHIFT = 40
 
 # State store settings used when the session sets none: RocksDB-backed state
 # with changelog checkpointing.
@@ -102,7 +102,7 @@ def sales_stream(spark: SparkSession, landing: str, max_files_per_trigger: int |
     reader = spark.readStream.schema(BATCH_RAW_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return type_sales(reader.parquet(landing))
+    return type_sales(reader.parquet(landing), unread_text=True)
 
 
 def _judge(checked: DataFrame) -> DataFrame:
@@ -194,6 +194,8 @@ def process_micro_batch(batch: DataFrame, batch_id: int, cars: DataFrame, tables
     with_ids = assign_sequential_ids(
         accepted.drop("rules", "accepted"), ["sale_date", "txn_ref"], "sale_id", start=(batch_id + 1) << ID_SHIFT
     )
+    if with_ids.filter(F.col("sale_id") >= (batch_id + 2) << ID_SHIFT).limit(1).count():
+        raise ValueError(f"micro-batch {batch_id} has more than {1 << ID_SHIFT} sales; take fewer files per trigger")
     _write_batch_folder(with_ids.select(*FACT_COLUMNS), tables.fact, batch_id)
     rejected = judged.filter(~F.col("accepted")).select(
         *[c for c in judged.columns if c not in ("accepted",)]
@@ -219,14 +221,15 @@ def run_sales_stream(
     cars: DataFrame,
     tables: StreamTables,
     max_files_per_trigger: int | None = 1,
-    timeout_seconds: int = 3600,
+    timeout_seconds: int | None = None,
 ) -> None:
     """Process everything that has landed so far, then stop.
 
     Uses the ``availableNow`` trigger: all files present at the start are
     processed in micro-batches of ``max_files_per_trigger`` files, and the
     query stops.  Calling it again with the same ``tables`` resumes from the
-    saved progress and processes only files that landed since.
+    saved progress and processes only files that landed since.  It runs for as
+    long as that takes, unless ``timeout_seconds`` is given.
     """
     for key, value in STATE_STORE_DEFAULTS.items():
         if spark.conf.get(key, None) is None:
@@ -238,8 +241,9 @@ def run_sales_stream(
         .trigger(availableNow=True)
         .start()
     )
-    finished = query.awaitTermination(timeout_seconds)
-    if not finished:
+    if timeout_seconds is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_seconds):
         query.stop()
         raise TimeoutError("sales stream did not finish in time")
     if query.exception() is not None:

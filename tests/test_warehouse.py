@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from autoledger import jobs
 from autoledger.operators import warehouse
-from autoledger.operators.sales import SALE_RULES
+from autoledger.operators.sales import SALE_RULES, quarantine_sales
 from autoledger.sources import raw
 
 
@@ -33,37 +33,47 @@ def test_rebuild_twice_gives_the_same_tables(spark, sf_small, scratch):
     assert sorted(ids) == list(range(1, len(ids) + 1))
 
 
-def test_append_rejects_bad_batches_whole_and_never_twice(spark, sf_small, scratch):
-    wh = _rebuild(spark, sf_small, os.path.join(scratch, "wh"))
-    before = wh.sales().count()
-    old_max = wh.sales().agg(F.max("sale_id")).first()[0]
-    summary_before = wh.table("annual_summary").count()
-    batches = raw.read_sale_batches(spark, jobs.table_path(sf_small, "sale_batches"))
+def test_append_reaches_every_reader_once(spark, sf_medium, scratch):
+    wh = _rebuild(spark, sf_medium, os.path.join(scratch, "wh"))
+    before, old_max = wh.sales().count(), wh.sales().agg(F.max("sale_id")).first()[0]
+    batches = raw.read_sale_batches(spark, jobs.table_path(sf_medium, "sale_batches"))
     status = {r["batch_no"]: r for r in warehouse.append_sale_batches(wh, batches).collect()}
-    accepted_rows = sum(r["rows"] for r in status.values() if r["accepted"])
-    assert all(r["accepted"] == (r["bad_rows"] == 0) for r in status.values())
-    fact = wh.sales()
-    assert fact.count() == before + accepted_rows
-    new = fact.filter(F.col("sale_id") > old_max)
-    assert new.count() == accepted_rows
-    rejected = [b for b, r in status.items() if not r["accepted"]]
-    if rejected:
-        bad_refs = batches.filter(F.col("batch_no").isin(rejected)).select("txn_ref")
-        assert fact.join(bad_refs, "txn_ref", "left_semi").count() == 0
-    assert wh.table("annual_summary").count() >= summary_before
-    assert 2025 in [r["anio"] for r in wh.table("annual_summary").collect()] or accepted_rows == 0
-    warehouse.append_sale_batches(wh, batches)
-    assert wh.sales().count() == before + accepted_rows
-
-
-def test_preview_writes_nothing(spark, sf_small, scratch):
-    wh = _rebuild(spark, sf_small, os.path.join(scratch, "wh"))
-    before = _snapshot(wh)
-    batches = raw.read_sale_batches(spark, jobs.table_path(sf_small, "sale_batches"))
-    first = batches.agg(F.min("batch_no")).first()[0]
-    staged = warehouse.preview_sales(wh, batches.filter(F.col("batch_no") == first).drop("batch_no"))
-    assert staged.count() > wh.sales().count()
-    assert _snapshot(wh) == before
+    accepted = [b for b, r in status.items() if r["accepted"]]
+    added = sum(status[b]["rows"] for b in accepted)
+    assert accepted and len(accepted) < len(status) and added > 0
+    for _ in range(2):
+        counts = {r["tabla"]: r["registros"] for r in warehouse.table_row_counts(wh.tables()).collect()}
+        assert counts["fact_sales"] == wh.sales().count() == spark.table("fact_sales").count() == before + added
+        assert spark.table("v_ventas_por_marca").agg(F.sum("num_ventas")).first()[0] == before + added
+        assert wh.table("annual_summary").agg(F.sum("num_ventas")).first()[0] == before + added
+        new = wh.sales().filter(F.col("sale_id") > old_max)
+        assert new.count() == new.select("sale_id").distinct().count() == added
+        assert new.join(batches.filter(~F.col("batch_no").isin(accepted)), "txn_ref", "left_semi").isEmpty()
+        warehouse.append_sale_batches(wh, batches)
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        assert _rebuild(spark, sf_medium, wh.root).sales().count() == before
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+
+
+def test_preview_writes_nothing(spark, sf_medium, scratch):
+    wh = _rebuild(spark, sf_medium, os.path.join(scratch, "wh"))
+    before = wh.sales().count()
+    batches = raw.read_sale_batches(spark, jobs.table_path(sf_medium, "sale_batches")).drop("batch_no")
+    staged = warehouse.preview_sales(wh, batches)
+    assert staged.agg(F.max_by("txn_ref", "sale_id")).first() == staged.agg(F.max("txn_ref")).first()
+    assert staged.agg(F.min("sale_id")).first()[0] == before + 1
+    assert warehouse.preview_sales(wh, batches.withColumn("quantity", F.lit(0).cast("smallint"))).isEmpty()
+    assert wh.sales().count() == before
+
+
+def test_quarantine_keeps_unread_text(spark, sf_medium, scratch):
+    feed = raw.read_sales_text(spark, jobs.table_path(sf_medium, "sale_feed"))
+    cars = jobs._cars(spark, sf_medium)
+    kept = quarantine_sales(raw.type_sales(feed, unread_text=True), cars).select("sale_date_text", "quantity_text", "unit_price_text").distinct().collect()
+    found = {x for row in kept for x in row}
+    assert {"2023-02-30", "99999", "N/A"} <= found
 
 
 def test_layouts_keep_every_row(spark, sf_small, scratch):
