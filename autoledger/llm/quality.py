@@ -108,7 +108,12 @@ def log_ratios(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     share = good.sum() / max(raw.sum(), 1)
     mild = np.log((good + 5) / (raw * share + 5))
     frequent = raw[:WORD_SLOTS] > 50
-    usual = np.median(np.repeat(good[:WORD_SLOTS][frequent] / raw[:WORD_SLOTS][frequent], np.minimum(raw[:WORD_SLOTS][frequent], 1000).astype(int))) if frequent.any() else share
+    usual = share
+    if frequent.any():  # the median over occurrences, of which a word has 1000 at most
+        shares, weights = good[:WORD_SLOTS][frequent] / raw[:WORD_SLOTS][frequent], np.minimum(raw[:WORD_SLOTS][frequent], 1000)
+        order = np.argsort(shares)
+        below = np.cumsum(weights[order])
+        usual = shares[order][np.searchsorted(below, below[-1] / 2)]
     expected = raw[:WORD_SLOTS] * usual
     strong = np.log((good[:WORD_SLOTS] + 1) / (expected + 1))
     strong[(2 * (np.sqrt(expected) - np.sqrt(good[:WORD_SLOTS])) < _CLEAR) | (good[:WORD_SLOTS] > _RARE * expected)] = 0
