@@ -25,8 +25,8 @@ from pyspark.sql import DataFrame
 from autoledger.llm import textscan
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
-_SCAN_BYTES = 8 << 20
-_KNOWN_UNITS = 4_000_000
+_SCAN_BYTES = 2 << 20
+_KNOWN_UNITS = 1_000_000
 
 
 class UnitTokenizer:
