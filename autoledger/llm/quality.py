@@ -1,15 +1,17 @@
 """Choose documents like a target set by importance resampling.
 
 Two generative models of hashed n-grams are counted: one over labelled good documents, one
-over all raw text.  A document's log weight is the sum of the n-grams' log ratios, and adding
-Gumbel noise to it and taking the largest sums draws documents without replacement in
-proportion to their weights, in one pass and with no global order.
+over all raw text.  Both count the documents that hold an n-gram, so a name that one document
+repeats says nothing against it.  A document's log weight follows from its n-grams' log ratios,
+and adding Gumbel noise to it and taking the largest sums draws documents without replacement
+in proportion to their weights, in one pass and with no global order.
 
 Ratios count only as evidence against a document, so plain text isn't outdone by text that
-repeats a few typical words; and strong single words (insults, for one) count in full while
-weak ratios count by their mean, so that length alone never decides.  How many documents are
-drawn follows from the share of labelled documents, kept out of the counts, that the weights
-tell apart.
+repeats a few typical words.  Strong single words (insults, for one) count more than weak
+ratios, and both count by their share of the document, so that a weight means the same at
+every length.  Words said over and over share one n-gram, whichever they are.  How many
+documents are drawn follows from the share of labelled documents, kept out of the counts,
+that the weights tell apart.
 
 Labels may be missing for most documents: at most ``labelled`` rows of each kind are used,
 chosen by a hash of their id.  A null or empty text has weight 0 and is kept like plain text.
@@ -30,7 +32,10 @@ from autoledger.llm import textscan
 
 WORD_SLOTS, PAIR_SLOTS = 1 << 20, 1 << 18
 _SEGMENT = 1 << 14
+_REPEATED = 1  # stands for each pair that only goes on with what was said twice before
 _CLEAR, _RARE = 4.0, 0.03  # standard errors and share of the expected count from which a word counts in full
+_STRONG, _SCALE = 10, 80  # weight of a strong ratio beside a mild one, and of a mean ratio of 1
+_NEUTRAL = 20  # words without evidence that are added to each document, so that a few words don't decide
 _STEPS = 64  # histogram steps in one unit of log weight
 _LOWEST = -100.0
 
@@ -50,10 +55,20 @@ def _n_grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     hashes = textscan.mix(textscan.span_hashes(textscan.prefix_hashes(data), starts, ends))
     rows = textscan.rows_of(first)
     pairs = textscan.windows(hashes, 2)
+    for period in (1, 2):
+        back = 2 * period
+        again = (hashes[back:] == hashes[period:-period]) & (hashes[back:] == hashes[:-back]) & (rows[back:] == rows[:-back])
+        pairs[back - 1 :][again] = _REPEATED
     inside = rows[1:] == rows[:-1]
     return (hashes % np.uint64(WORD_SLOTS)).astype(np.int64), rows, (pairs[inside] % np.uint64(PAIR_SLOTS)).astype(np.int64) + WORD_SLOTS, rows[1:][inside]
 
 
+def _once(slots: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each slot once for every row that has it."""
+    keys = np.unique(rows * (WORD_SLOTS + PAIR_SLOTS) + slots)
+    return keys % (WORD_SLOTS + PAIR_SLOTS), keys // (WORD_SLOTS + PAIR_SLOTS)
+
+
 def _among(ids: np.ndarray, known: np.ndarray) -> np.ndarray:
     return np.isin(ids, known, kind="sort") if len(known) else np.zeros(len(ids), bool)
 
@@ -63,7 +78,7 @@ def _ids(rows: pa.RecordBatch) -> np.ndarray:
 
 
 def _count(docs: DataFrame, labels: Labels) -> np.ndarray:
-    """Occurrences of each slot in all text and in the good documents: 2 rows."""
+    """How many of all documents and of the good ones have each slot: 2 rows."""
     known = docs.sparkSession.sparkContext.broadcast(labels.good)
     size = WORD_SLOTS + PAIR_SLOTS
 
@@ -78,7 +93,7 @@ def _count(docs: DataFrame, labels: Labels) -> np.ndarray:
             for rows, data, offsets in textscan.blocks(batch, "_text"):
                 words, word_rows, pairs, pair_rows = _n_grams(data, offsets)
                 good = _among(_ids(rows), known.value)
-                for slots, of in ((words, word_rows), (pairs, pair_rows)):
+                for slots, of in (_once(words, word_rows), _once(pairs, pair_rows)):
                     counts[0] += np.bincount(slots, minlength=size)
                     counts[1] += np.bincount(slots[good[of]], minlength=size)
         if counts.any():
@@ -109,7 +124,7 @@ def log_ratios(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     mild = np.log((good + 5) / (raw * share + 5))
     frequent = raw[:WORD_SLOTS] > 50
     usual = share
-    if frequent.any():  # the median over occurrences, of which a word has 1000 at most
+    if frequent.any():  # the median over documents, of which a word has 1000 at most
         shares, weights = good[:WORD_SLOTS][frequent] / raw[:WORD_SLOTS][frequent], np.minimum(raw[:WORD_SLOTS][frequent], 1000)
         order = np.argsort(shares)
         below = np.cumsum(weights[order])
@@ -125,7 +140,7 @@ def _log_weights(data: np.ndarray, offsets: np.ndarray, strong: np.ndarray, mild
     n = len(offsets) - 1
     found = np.bincount(word_rows, strong[words], n)
     overall = np.bincount(word_rows, mild[words], n) + np.bincount(pair_rows, mild[pairs], n)
-    return found + 4 * np.minimum(overall / np.sqrt(np.bincount(word_rows, minlength=n) + 1), 0)
+    return _SCALE * (_STRONG * found + np.minimum(overall, 0)) / (np.bincount(word_rows, minlength=n) + _NEUTRAL)
 
 
 def _noise(ids: np.ndarray, seed: int) -> np.ndarray:

@@ -38,3 +38,19 @@ def test_without_labels_or_documents(tables):
     docs, labels = tables
     assert quality.resample(docs, labels.limit(0)).count() == docs.count()
     assert quality.resample(docs.limit(0), labels).count() == 0
+
+
+def test_length_and_own_names_do_not_count(tables, spark):
+    """Texts made up for the test: all hold a few rare words, and a very long one holds most of them."""
+    docs, labels = tables
+    rng = np.random.default_rng(9)
+    rare = [f"rare{i}" for i in range(2000)]
+    rows = [(r.doc_id, " ".join([r.text, *rng.choice(rare, 10)]), r.kind) for r in docs.where("doc_id < 3000").orderBy("doc_id").collect()]
+    plain = " ".join(r[1] for r in rows if r[2] == 0 and r[0] % 2)
+    words = [w for w in plain.split() if not w.startswith("rare")]
+    long = " ".join(rng.permutation(words[:20_000] + rare).tolist())
+    named = " ".join(rng.permutation(words[:300] + ["zebulon"] * 20).tolist())
+    more = spark.createDataFrame([*rows, (5001, long, 0), (5003, named, 0)], "doc_id long, text string, kind int")
+    kept = quality.resample(more, labels)
+    assert {r.doc_id for r in kept.where("doc_id > 5000").collect()} == {5001, 5003}
+    assert kept.where("doc_id % 2 = 1 and kind > 0").count() < 0.1 * more.where("doc_id % 2 = 1 and kind > 0").count()
