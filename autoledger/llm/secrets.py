@@ -7,9 +7,9 @@ base32 or base64), and three tests ask whether its symbols look drawn at random:
 chi-squared test for equal frequencies, a runs test about the middle of the alphabet, and
 the correlation of neighbours.  Random stretches have evenly spread p-values while words
 and paths pile up near zero, so the share of words above any p-value can be estimated
-from the counts alone.  Each length class gets the lowest p-value that keeps this share of
-false finds under ``false_share``: short stretches, which words imitate more easily, have
-to look more random than long ones.
+from the counts alone; a value counts once, however often it was copied.  Each length class
+gets the lowest p-value that keeps this share of false finds under ``false_share``: short
+stretches, which words imitate more easily, have to look more random than long ones.
 
 A null or empty text has no spans.  Positions count characters; ends are exclusive.
 """
@@ -161,8 +161,10 @@ def _length_class(value: Column) -> Column:
 
 def _least_p(docs: DataFrame, false_share: float) -> list[float]:
     """For each length class, the lowest p-value from which false finds are rare enough."""
-    tested = docs.select(F.explode("long_spans.value").alias("value")).select(_length_class(F.col("value")).alias("kind"), F.least(F.lit(_STEPS - 1), F.floor(randomness(F.col("value")) * _STEPS)).cast("int").alias("step"))
-    counts = {(r["kind"], r["step"]): r["count"] for r in tested.groupBy("kind", "step").count().collect()}  # at most 3 * _STEPS rows
+    value = F.col("value")
+    step = F.least(F.lit(_STEPS - 1), F.floor(randomness(value) * _STEPS)).cast("int")
+    tested = docs.select(F.explode("long_spans.value").alias("value")).select(_length_class(value).alias("kind"), step.alias("step"), F.xxhash64(value).alias("same"))
+    counts = {(r["kind"], r["step"]): r["count"] for r in tested.distinct().groupBy("kind", "step").count().collect()}  # at most 3 * _STEPS rows
     least = []
     for kind in range(3):
         steps = [counts.get((kind, i), 0) for i in range(_STEPS)]
