@@ -39,6 +39,20 @@ def test_recall_and_order(spark, vectors):
     assert hits >= 0.95 * 10 * len(found)
 
 
+@pytest.mark.parametrize("spread", [0.01, 0.0001])
+def test_recall_in_a_dense_group(spark, spread):
+    rng = np.random.default_rng(2)
+    v = rng.normal(size=(6000, 16))
+    v[:3000] = v[0] + spread * v[:3000]
+    docs = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in neighbours.nearest(docs, "vec_id % 50 = 0", trees=20).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    best = {q: set(np.argsort(((v - v[q]) ** 2).sum(axis=1))[1:11].tolist()) for q in found}
+    for group in (range(0, 3000, 50), range(3000, 6000, 50)):
+        assert np.mean([len(found[q] & best[q]) for q in group]) >= 9.5
+
+
 def test_odd_rows(spark):
     rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [1.0, 1.0]), (2, None), (3, [0.0, 0.0]), (4, [1.0, None]), (5, [float("nan"), 1.0]), (6, [float("inf"), 1.0]), (7, [1.0]), (None, [2.0, 2.0])]
     docs = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
