@@ -145,8 +145,12 @@ def _trees(distinct: DataFrame, strings: Broadcast) -> DataFrame:
     return distinct.select("same", "vector", "asks").mapInArrow(scan, "tree int, bits array<long>, same long, node long, scale double, coarse binary, asks boolean")
 
 
-def _climbed(forest: DataFrame, strings: Broadcast, steps: int, keep: int) -> DataFrame:
-    """The ``keep`` nearest by coarse distance within ``steps`` places of each asking vector."""
+def _climbed(forest: DataFrame, strings: Broadcast, steps: int, keep: int, rows: int) -> DataFrame:
+    """The ``keep`` nearest by coarse distance within ``steps`` places of each asking vector.
+
+    A search ends at the edge of its partition, so the forest's ``rows`` are dealt into
+    partitions that are many searches long, whatever the session's settings.
+    """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [b for b in batches if b.num_rows]
@@ -173,7 +177,7 @@ def _climbed(forest: DataFrame, strings: Broadcast, steps: int, keep: int) -> Da
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["asking", "same", "coarse"])
 
-    ordered = forest.repartitionByRange("tree", "bits", "same").sortWithinPartitions("tree", "bits", "same")
+    ordered = forest.repartitionByRange(max(1, rows // (20 * steps)), "tree", "bits", "same").sortWithinPartitions("tree", "bits", "same")
     return ordered.mapInArrow(search, "asking long, same long, coarse float")
 
 
@@ -190,7 +194,7 @@ def nearest(vectors: DataFrame, asking: str, k: int = 10, trees: int = 40, least
     means = distinct.select(F.posexplode("vector")).groupBy("pos").agg(F.avg("col").alias("mean")).orderBy("pos").collect()  # a row for each dimension
     steps = max(least_steps, int(n**growth))
     strings = vectors.sparkSession.sparkContext.broadcast(_strings(distinct, np.array([r["mean"] for r in means]), trees, seed, steps))
-    met = _climbed(_trees(distinct, strings), strings, steps, 2 * k).groupBy("asking", "same").agg(F.min("coarse").alias("coarse"))
+    met = _climbed(_trees(distinct, strings), strings, steps, 2 * k, n * trees).groupBy("asking", "same").agg(F.min("coarse").alias("coarse"))
     close = met.withColumn("place", F.row_number().over(Window.partitionBy("asking").orderBy("coarse", "same"))).where(F.col("place") <= 3 * k).select("asking", "same")
     square = lambda a, b: (a - b) * (a - b)
     measured = (

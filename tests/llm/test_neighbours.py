@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from autoledger.llm import neighbours
 
@@ -53,6 +54,22 @@ def test_recall_in_a_dense_group(spark, spread):
         assert np.mean([len(found[q] & best[q]) for q in group]) >= 9.5
 
 
+def test_partitions_are_longer_than_a_search(spark, vectors):
+    docs = spark.createDataFrame([(i, v.tolist(), True) for i, v in enumerate(vectors.astype(float))], "same long, vector array<double>, asks boolean")
+    strings = spark.sparkContext.broadcast(neighbours.Strings(vectors.mean(axis=0), 4, 1))
+    settings = {"spark.sql.shuffle.partitions": "100", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        found = neighbours._climbed(neighbours._trees(docs, strings), strings, 50, 20, 6000)
+        sizes = [r["n"] for r in found.groupBy(F.spark_partition_id()).agg(F.countDistinct("asking").alias("n")).collect()]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert min(sizes) > 5 * 50
+
+
 def test_odd_rows(spark):
     rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [1.0, 1.0]), (2, None), (3, [0.0, 0.0]), (4, [1.0, None]), (5, [float("nan"), 1.0]), (6, [float("inf"), 1.0]), (7, [1.0]), (None, [2.0, 2.0])]
     docs = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
