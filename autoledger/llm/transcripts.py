@@ -136,5 +136,5 @@ def format_chats(transcripts: DataFrame, model: Model, text: str = "text") -> Da
                 chats = [None if turns is None else render(turns) for turns in found]
                 yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(roles, pa.list_(pa.string())), pa.array(chats, pa.string())], ["_row", "roles", "chat"])
 
-    schema = ready.select("_row").withColumns({"roles": F.array(F.lit("")), "chat": F.lit("")}).schema
+    schema = ready.select("_row").withColumns({"roles": F.array(F.lit("")), "chat": F.lit(None).cast("string")}).schema
     return ready.mapInArrow(parse, schema).select("_row.*", "roles", "chat")
