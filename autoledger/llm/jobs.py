@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from autoledger.llm import decontamination, language, neighbours, packing, phrases, quality, repeats, secrets, similarity
+from autoledger.llm import decontamination, language, neighbours, packing, phrases, quality, repeats, secrets, similarity, whitening
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -76,3 +76,8 @@ def predict_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
     network = language.learn(docs, ~held_out)
     return language.predict(docs.select("doc_id", held_out.alias("held_out"), "text"), network).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the first sixteen whitened components."""
+    return whitening.whiten(_read(spark, tables_dir, "embeddings"))
