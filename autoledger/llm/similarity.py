@@ -243,8 +243,10 @@ def one_of_each(docs: DataFrame, n: int = 5, share: int = 80, block_items: int =
     first = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash")
     staying = grouped.where("size > 0").groupBy("root").agg(F.min(first).alias("first")).select("first.*", F.lit(True).alias("once"))
     staying = staying.union(grouped.where("size = 0").select(F.lit(False), "doc_id", "text_hash", F.lit(False)).distinct())
-    staying = staying.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("once").alias("_once"))
-    found = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("_row"), docs["doc_id"].cast("long").alias("_doc"), F.xxhash64(docs["text"].cast("string")).alias("_text"))
-    found = found.join(staying, F.col("_doc").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_hash")))
-    repeat = F.row_number().over(Window.partitionBy("_doc", "_text").orderBy("_doc"))
+    # One set of keys that are never null, for the join and for counting repeats, moves each text only once.
+    key = lambda doc: {"_null": doc.isNull(), "_doc": F.coalesce(doc, F.lit(0))}
+    staying = staying.withColumns(key(F.col("doc_id"))).select("_null", "_doc", F.col("text_hash").alias("_text"), F.col("once").alias("_once"))
+    found = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("_row"), docs["doc_id"].cast("long").alias("_id"), F.xxhash64(docs["text"].cast("string")).alias("_text"))
+    found = found.withColumns(key(F.col("_id"))).drop("_id").join(staying, ["_null", "_doc", "_text"])
+    repeat = F.row_number().over(Window.partitionBy("_null", "_doc", "_text").orderBy("_once"))
     return found.withColumn("_repeat", repeat).where("not _once or _repeat = 1").select("_row.*")
