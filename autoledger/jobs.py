@@ -24,7 +24,7 @@ from autoledger.operators import constraints
 from autoledger.operators import sales as sales_ops
 from autoledger.operators import warehouse as wh_ops
 from autoledger.operators.keys import ensure_checkpoint_dir
-from autoledger.plans import business, catalog_reports, monitoring, selections, views
+from autoledger.plans import business, catalog_reports, customers, forecast, monitoring, selections, views
 from autoledger.sources import raw
 
 __all__ = ["table_path", "work_dir", "load"]
@@ -269,6 +269,31 @@ def append_sale_batches(spark, tables_dir):
     return wh_ops.append_sale_batches(wh, _batches(spark, tables_dir))
 
 
+def withdraw_sale_batch(spark, tables_dir):
+    """Appends the batches, takes the last accepted one out again and lists what the fact holds of each."""
+    from pyspark.sql import functions as F
+
+    wh = _rebuilt(spark, tables_dir, "withdraw")
+    last = wh_ops.append_sale_batches(wh, _batches(spark, tables_dir)).filter("accepted").agg(F.max("batch_no")).first()[0]
+    gone = last is not None and wh_ops.withdraw_sale_batch(wh, last)
+    withdrawn = (F.col("batch_no") == last) if gone else F.lit(False)
+    return wh_ops.stored_batches(wh).select("batch_no", "accepted", withdrawn.alias("withdrawn"), "stored_rows", "ingresos")
+
+
+def reload_repaired_sales(spark, tables_dir):
+    """Loads the quarantined sales that only misspell their payment method."""
+    from pyspark.sql import functions as F
+
+    outcome = wh_ops.reload_repaired_sales(_rebuilt(spark, tables_dir, "repair"))
+    return outcome.select("txn_ref", F.col("recovered").alias("recuperada"), F.col("broken_rules").alias("reglas_rotas"))
+
+
+def current_brand_sales(spark, tables_dir):
+    """Appends the batches and reads each brand's sales from the warehouse's view and function."""
+    wh_ops.append_sale_batches(_rebuilt(spark, tables_dir, "current"), _batches(spark, tables_dir))
+    return spark.sql("SELECT *, fn_total_ventas_marca(marca) AS ingresos_funcion FROM v_ventas_por_marca")
+
+
 def refresh_annual_summary(spark, tables_dir):
     wh = _rebuilt(spark, tables_dir, "refresh")
     wh_ops.append_sale_batches(wh, _batches(spark, tables_dir))
@@ -498,3 +523,24 @@ def brand_growth_by_year(spark, tables_dir):
 def country_brand_mix(spark, tables_dir):
     """Each country's five leading brands by revenue and their share of it."""
     return business.country_brand_mix(*load(spark, tables_dir))
+
+
+def dealer_discounts(spark, tables_dir):
+    """Each dealer's revenue against catalogue prices."""
+    return business.dealer_discounts(*load(spark, tables_dir))
+
+
+def forecast_brand_units(spark, tables_dir):
+    """Forecast and real units per brand and month of 2024."""
+    ensure_checkpoint_dir(spark)
+    return forecast.forecast_brand_units(*load(spark, tables_dir))
+
+
+def brand_switching(spark, tables_dir):
+    """Which brand customers buy next after each brand."""
+    return customers.brand_switching(*load(spark, tables_dir))
+
+
+def customer_cohorts(spark, tables_dir):
+    """Customers by the year of their first purchase, followed over later years."""
+    return customers.customer_cohorts(load(spark, tables_dir)[1])

@@ -19,6 +19,8 @@ with adaptive execution splitting the partition of a very popular car.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +32,7 @@ __all__ = [
     "SALE_RULES",
     "FACT_COLUMNS",
     "dedupe_sale_feed",
+    "repaired_payment",
     "with_broken_rules",
     "checked_sales",
     "accepted_from_checked",
@@ -133,6 +136,14 @@ def _rule_tests(car_known: Column) -> dict[str, Column]:
     return {rule: tests[rule] for rule in SALE_RULES}
 
 
+def repaired_payment(method: Column) -> Column:
+    """The accepted payment method that ``method`` is but for outer spaces and the case of ASCII
+    letters; any other text unchanged."""
+    folded = F.translate(F.trim(method), string.ascii_uppercase, string.ascii_lowercase)
+    known = F.coalesce(*[F.when(folded == name.lower(), F.lit(name)) for name in PAYMENT_METHODS])
+    return F.coalesce(known, method)
+
+
 def with_broken_rules(deduped: DataFrame, cars: DataFrame) -> DataFrame:
     """``deduped`` plus ``rules``: the array of load rules each record breaks.
 

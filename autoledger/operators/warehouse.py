@@ -9,8 +9,12 @@ Tables are Parquet directories under one root folder:
     batch_log                        -- outcome of each batch of the last append
 
 The fact has one folder for each load: the first for the feed, then one for each
-append run.  What was appended, and the largest id, are read from the fact itself,
-so a write either shows up everywhere or nowhere.
+append run or reload of repaired sales.  What was appended, and the largest id, are
+read from the fact itself, so a write either shows up everywhere or nowhere.
+
+Loads and the sales quarantine are stored in editions (``operators/editions.py``):
+taking rows out writes the others as a new edition, and a failed run can be repeated.
+Everything else that depends on the fact is worked out from it again afterwards.
 
 Writes use Spark's overwrite and append modes; the library never deletes a
 folder itself.  A DataFrame read from a table is not a snapshot, so every
@@ -26,6 +30,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from autoledger.operators import editions
 from autoledger.operators.catalog import (
     build_brand_dimension,
     build_catalog,
@@ -45,6 +50,7 @@ from autoledger.operators.sales import (
     checked_sales,
     dedupe_sale_feed,
     rejected_from_checked,
+    repaired_payment,
     with_broken_rules,
 )
 from autoledger.plans.views import annual_summary
@@ -58,6 +64,9 @@ __all__ = [
     "rebuild_warehouse",
     "table_row_counts",
     "append_sale_batches",
+    "withdraw_sale_batch",
+    "stored_batches",
+    "reload_repaired_sales",
     "refresh_annual_summary",
     "preview_sales",
     "write_fact_by_date",
@@ -98,8 +107,21 @@ class Warehouse:
         return os.path.join(self.root, table)
 
     def table(self, name: str) -> DataFrame:
-        stored = self.spark.read.parquet(self.path(name))
-        return stored.select(*FACT_COLUMNS) if name == "fact_sales" else stored
+        if name == "fact_sales":
+            return self.loads().select(*FACT_COLUMNS)
+        if name == "quarantine_sales":
+            return editions.read(self.spark, self.path(name))
+        return self.spark.read.parquet(self.path(name))
+
+    def load_path(self, load: int) -> str:
+        return os.path.join(self.path("fact_sales"), f"load={load}")
+
+    def loads(self) -> DataFrame:
+        """The fact with the ``load`` that brought each sale and its ``batch_no``, null for the feed."""
+        numbers = sorted(editions.numbered_folders(self.spark, self.path("fact_sales"), "load"))
+        current = [(load, editions.newest(self.spark, self.load_path(load))) for load in numbers]
+        folders = [editions.folder(self.load_path(load), edition) for load, edition in current if edition is not None]
+        return self.spark.read.option("basePath", self.path("fact_sales")).parquet(*folders).drop("edition")
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in WAREHOUSE_TABLES}
@@ -196,12 +218,12 @@ def store_sales(wh: Warehouse, typed_sales: DataFrame) -> DataFrame:
         "foreign key check",
     )
     # Replaces every load of the old fact, whatever the session's overwrite mode is.
-    first_load = fact.withColumns({"batch_no": F.lit(None).cast("int"), "load": F.lit(0)})
-    first_load.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("load").parquet(wh.path("fact_sales"))
+    first_load = fact.withColumns({"batch_no": F.lit(None).cast("int"), "load": F.lit(0), "edition": F.lit(0)})
+    first_load.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("load", "edition").parquet(wh.path("fact_sales"))
     stored_fact = wh.table("fact_sales")
+    editions.replace(rejected_from_checked(checked), wh.path("quarantine_sales"))
     _write_all(
-        [(rejected_from_checked(checked), wh.path("quarantine_sales"))]
-        + [(build_id_dimension(stored_fact, column), wh.path(table)) for table, column in PEOPLE_DIMENSIONS.items()]
+        [(build_id_dimension(stored_fact, column), wh.path(table)) for table, column in PEOPLE_DIMENSIONS.items()]
     )
     _fail_on(check_unique({t: wh.table(t) for t in PEOPLE_DIMENSIONS}), "key check")
     return wh.sales()
@@ -273,23 +295,85 @@ def append_sale_batches(wh: Warehouse, typed_batches: DataFrame) -> DataFrame:
     _write(_batch_status(checked).orderBy("batch_no"), wh.path("batch_log"))
     status = wh.table("batch_log")
 
-    stored = wh.spark.read.parquet(wh.path("fact_sales"))
-    applied = stored.filter("load > 0").select("batch_no").distinct()
+    applied = wh.loads().filter("load > 0").select("batch_no").distinct()
     todo = status.filter("accepted").select("batch_no").join(applied, "batch_no", "left_anti")
     fresh = checked.join(todo, "batch_no", "left_semi").select(*[c for c in checked.columns if c != "rules"])
     new_rows = assign_sequential_ids(
         fresh.withColumnRenamed("car_id", "coche_id"), ["batch_no", "txn_ref"], "sale_id", start=_highest_id(wh)
     )
-    if not new_rows.isEmpty():
-        load = stored.agg(F.max("load")).first()[0] or 0
-        for table, column in PEOPLE_DIMENSIONS.items():
-            known = wh.table(table)
-            unseen = new_rows.select(column).distinct().join(known, column, "left_anti")
-            _write(unseen, wh.path(table), mode="append")
-        _write(new_rows.select(*FACT_COLUMNS, "batch_no"), os.path.join(wh.path("fact_sales"), f"load={load + 1}"))
+    _add_load(wh, new_rows)
+    _refresh_readers(wh)
+    return status.orderBy("batch_no")
+
+
+def _add_load(wh: Warehouse, new_rows: DataFrame) -> None:
+    """Add numbered sales as one more load, after the people that they name."""
+    if new_rows.isEmpty():
+        return
+    for table, column in PEOPLE_DIMENSIONS.items():
+        unseen = new_rows.select(column).distinct().join(wh.table(table), column, "left_anti")
+        _write(unseen, wh.path(table), mode="append")
+    load = max(editions.numbered_folders(wh.spark, wh.path("fact_sales"), "load")) + 1
+    editions.replace(new_rows.select(*FACT_COLUMNS, "batch_no"), wh.load_path(load))
+
+
+def _refresh_readers(wh: Warehouse) -> None:
     refresh_annual_summary(wh)
     wh.register_views()
-    return status.orderBy("batch_no")
+
+
+def withdraw_sale_batch(wh: Warehouse, batch_no: int) -> bool:
+    """Take an appended batch out of the warehouse again; whether it was there.
+
+    Only the load that holds the batch is rewritten, and every other sale keeps its values, ids
+    included.  People whom no remaining sale names leave their dimensions, and the summary and the
+    views follow.  A batch that the fact doesn't hold changes nothing, so a run that failed
+    half-way can simply be repeated.  Appending the same batch later brings it back.
+    """
+    own = F.col("batch_no").eqNullSafe(F.lit(batch_no).cast("int"))
+    loads = wh.loads()
+    holding = [r["load"] for r in loads.filter((F.col("load") > 0) & own).select("load").distinct().collect()]
+    for load in holding:  # an append run adds each batch once, so there is one
+        editions.replace(loads.filter((F.col("load") == load) & ~own).drop("load"), wh.load_path(load))
+    sales = wh.sales()
+    _write_all([(build_id_dimension(sales, column), wh.path(table)) for table, column in PEOPLE_DIMENSIONS.items()])
+    _refresh_readers(wh)
+    return bool(holding)
+
+
+def stored_batches(wh: Warehouse) -> DataFrame:
+    """Each batch of the last append: whether it was accepted, and what of it the fact holds now."""
+    held = wh.loads().filter("load > 0").groupBy("batch_no").agg(F.count(F.lit(1)).alias("n"), F.sum("total_price").alias("revenue"))
+    return wh.table("batch_log").join(held, "batch_no", "left").select(
+        "batch_no",
+        "accepted",
+        F.coalesce("n", F.lit(0)).cast("bigint").alias("stored_rows"),
+        F.coalesce("revenue", F.lit(0)).cast("decimal(38,2)").alias("ingresos"),
+    )
+
+
+def reload_repaired_sales(wh: Warehouse) -> DataFrame:
+    """Load quarantined sales whose payment method is merely misspelled.
+
+    Each repaired sale is judged again by every load rule.  Those that pass join the fact in one
+    new load, in (sale_date, txn_ref) order above every id handed out before, and leave the
+    quarantine; the others stay there as they were received.  The fact is written first and
+    the quarantine after it, and sales that the fact has already are not loaded again, so a
+    run that failed in between is completed by the next.
+
+    Returns each txn_ref that was in quarantine, ``recovered`` and ``broken_rules``, the number of
+    rules that it breaks after the repair.
+    """
+    rejected = wh.table("quarantine_sales")
+    repaired = rejected.withColumn("payment_method", repaired_payment(F.col("payment_method"))).drop("rules")
+    judged = with_broken_rules(repaired, wh.cars())
+    passed = accepted_from_checked(judged)
+    fresh = passed.join(wh.sales().select("txn_ref"), "txn_ref", "left_anti")
+    _add_load(wh, assign_sale_ids(fresh, start=_highest_id(wh)).withColumn("batch_no", F.lit(None).cast("int")))
+    editions.replace(rejected.join(passed.select("txn_ref"), "txn_ref", "left_anti"), wh.path("quarantine_sales"))
+    _refresh_readers(wh)
+    broken = F.size("rules").cast("bigint")
+    return judged.select("txn_ref", (broken == 0).alias("recovered"), broken.alias("broken_rules"))
 
 
 def preview_sales(wh: Warehouse, trial: DataFrame) -> DataFrame:

@@ -36,6 +36,8 @@ __all__ = [
     "leading_brands",
     "top_brands_by_year",
     "monthly_brand_revenue",
+    "monthly_brand_units",
+    "dealer_discounts",
     "cumulative_brand_revenue",
     "unsold_models",
     "brand_revenue_by_name",
@@ -241,6 +243,28 @@ def monthly_brand_revenue(cars: DataFrame, sales: DataFrame) -> DataFrame:
     ).orderBy("marca", "mes")
 
 
+def monthly_brand_units(cars: DataFrame, sales: DataFrame) -> DataFrame:
+    """Units per brand and calendar month with sales (month's first day)."""
+    return _brand_periods(cars, sales, F.trunc("sale_date", "month")).select("marca", F.col("_period").alias("mes"), F.col("_units").alias("unidades"))
+
+
+def dealer_discounts(cars: DataFrame, sales: DataFrame) -> DataFrame:
+    """Each dealer's revenue against the catalogue prices of the cars it sold.
+
+    ``descuento_pct`` (2 dp) is negative for a dealer that sells above them.  Cars without a
+    catalogue price are left out.  Sales are reduced by dealer and car before the join.
+    """
+    per_car = sales.groupBy("dealer_id", "coche_id").agg(F.count(F.lit(1)).alias("_n"), F.sum("quantity").alias("_units"), F.sum("total_price").alias("_revenue"))
+    priced = with_car_attributes(per_car, cars.filter("precio_usd IS NOT NULL"), ["precio_usd"])
+    totals = priced.groupBy("dealer_id").agg(
+        F.sum("_n").cast("bigint").alias("num_ventas"),
+        F.sum(F.col("precio_usd") * F.col("_units").cast("decimal(20,0)")).cast(MONEY).alias("valor_catalogo"),
+        F.sum("_revenue").cast(MONEY).alias("ingresos"),
+    )
+    discount = percent(F.col("valor_catalogo") - F.col("ingresos"), F.col("valor_catalogo"), 2)
+    return totals.select("*", discount.alias("descuento_pct")).orderBy(F.desc("descuento_pct"), "dealer_id")
+
+
 def cumulative_brand_revenue(cars: DataFrame, sales: DataFrame, n: int = 3) -> DataFrame:
     """Monthly and running revenue of the n brands with most units sold.
 
