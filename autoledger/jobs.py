@@ -55,6 +55,15 @@ def load(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     return cars, sales
 
 
+def load_for_cars(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The loaded cars and all sales that break no rule of their own, for reports that join the two.
+
+    Such a report aggregates the sales by car before the join, which leaves out unknown cars.
+    """
+    cars = catalog_ops.load_catalog(_raw_catalog(spark, tables_dir))
+    return cars, sales_ops.well_formed_sales(_typed_sales(spark, tables_dir))
+
+
 def _cars(spark, tables_dir):
     return catalog_ops.load_catalog(_raw_catalog(spark, tables_dir))
 
@@ -326,10 +335,10 @@ def layout_sales_by_date(spark, tables_dir):
     return spark.read.parquet(path).select(*_LAYOUT_COLUMNS)
 
 
-def layout_sales_by_car(spark, tables_dir):
+def layout_sales_by_car(spark, tables_dir, buckets=16):
     fact, root = _stored_fact(spark, tables_dir, "by-car")
     table = f"fact_sales_by_car_{uuid.uuid4().hex[:12]}"
-    return wh_ops.write_fact_by_car(fact, table, os.path.join(root, "fact_sales")).select(*_LAYOUT_COLUMNS)
+    return wh_ops.write_fact_by_car(fact, table, os.path.join(root, "fact_sales"), buckets).select(*_LAYOUT_COLUMNS)
 
 
 def layout_sales_by_country(spark, tables_dir):
@@ -367,11 +376,11 @@ def sales_for_country(spark, tables_dir, country="México", year=2022):
 
 
 def sales_by_brand(spark, tables_dir):
-    return views.sales_by_brand(*load(spark, tables_dir))
+    return views.sales_by_brand(*load_for_cars(spark, tables_dir))
 
 
 def sales_by_model(spark, tables_dir):
-    return views.sales_by_model(*load(spark, tables_dir))
+    return views.sales_by_model(*load_for_cars(spark, tables_dir))
 
 
 def annual_summary(spark, tables_dir):
@@ -411,7 +420,7 @@ def payment_mix(spark, tables_dir):
 
 
 def top_models(spark, tables_dir):
-    return business.top_models(*load(spark, tables_dir))
+    return business.top_models(*load_for_cars(spark, tables_dir))
 
 
 def revenue_by_country(spark, tables_dir):
@@ -424,11 +433,11 @@ def revenue_by_market(spark, tables_dir):
 
 
 def brand_ranking(spark, tables_dir):
-    return business.brand_ranking(*load(spark, tables_dir))
+    return business.brand_ranking(*load_for_cars(spark, tables_dir))
 
 
 def fuel_market_share(spark, tables_dir):
-    return business.fuel_market_share(*load(spark, tables_dir))
+    return business.fuel_market_share(*load_for_cars(spark, tables_dir))
 
 
 def quarterly_sales(spark, tables_dir):
@@ -440,28 +449,28 @@ def dealer_ranking(spark, tables_dir):
 
 
 def top_brands_by_year(spark, tables_dir):
-    return business.top_brands_by_year(*load(spark, tables_dir))
+    return business.top_brands_by_year(*load_for_cars(spark, tables_dir))
 
 
 def cumulative_brand_revenue(spark, tables_dir):
-    return business.cumulative_brand_revenue(*load(spark, tables_dir))
+    return business.cumulative_brand_revenue(*load_for_cars(spark, tables_dir))
 
 
 def monthly_brand_revenue(spark, tables_dir):
-    return business.monthly_brand_revenue(*load(spark, tables_dir))
+    return business.monthly_brand_revenue(*load_for_cars(spark, tables_dir))
 
 
 def unsold_models(spark, tables_dir):
-    return business.unsold_models(*load(spark, tables_dir))
+    return business.unsold_models(*load_for_cars(spark, tables_dir))
 
 
 def compare_brands(spark, tables_dir):
-    return business.compare_brands(*load(spark, tables_dir))
+    return business.compare_brands(*load_for_cars(spark, tables_dir))
 
 
 def brand_revenue_lookup(spark, tables_dir):
     probes = raw.read_brand_probes(spark, table_path(tables_dir, "brand_probes"))
-    cars, sales = load(spark, tables_dir)
+    cars, sales = load_for_cars(spark, tables_dir)
     return business.brand_revenue_lookup(cars, sales, probes)
 
 
@@ -474,7 +483,7 @@ def revenue_reconciliation(spark, tables_dir):
 
 
 def approx_distinct_customers_by_brand(spark, tables_dir):
-    return monitoring.approx_distinct_customers_by_brand(*load(spark, tables_dir))
+    return monitoring.approx_distinct_customers_by_brand(*load_for_cars(spark, tables_dir))
 
 
 def approx_ticket_quantiles_by_country(spark, tables_dir):
@@ -517,28 +526,28 @@ def customer_purchase_frequency(spark, tables_dir):
 
 def brand_growth_by_year(spark, tables_dir):
     """Yearly revenue per brand and its growth over the calendar year before."""
-    return business.brand_growth_by_year(*load(spark, tables_dir))
+    return business.brand_growth_by_year(*load_for_cars(spark, tables_dir))
 
 
 def country_brand_mix(spark, tables_dir):
     """Each country's five leading brands by revenue and their share of it."""
-    return business.country_brand_mix(*load(spark, tables_dir))
+    return business.country_brand_mix(*load_for_cars(spark, tables_dir))
 
 
 def dealer_discounts(spark, tables_dir):
     """Each dealer's revenue against catalogue prices."""
-    return business.dealer_discounts(*load(spark, tables_dir))
+    return business.dealer_discounts(*load_for_cars(spark, tables_dir))
 
 
 def forecast_brand_units(spark, tables_dir):
     """Forecast and real units per brand and month of 2024."""
     ensure_checkpoint_dir(spark)
-    return forecast.forecast_brand_units(*load(spark, tables_dir))
+    return forecast.forecast_brand_units(*load_for_cars(spark, tables_dir))
 
 
 def brand_switching(spark, tables_dir):
     """Which brand customers buy next after each brand."""
-    return customers.brand_switching(*load(spark, tables_dir))
+    return customers.brand_switching(*load_for_cars(spark, tables_dir))
 
 
 def customer_cohorts(spark, tables_dir):

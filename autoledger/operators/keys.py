@@ -1,6 +1,8 @@
 """Surrogate keys: dense, increasing integer ids assigned in a sort order.
 
-A global ``row_number()`` window would pull every row into one task.  Instead
+``assign_ids_by_date`` numbers rows that have a date and an integer reference from running counts
+of ranges of references, and moves each row once.  ``assign_sequential_ids`` takes any order.  For
+it, a global ``row_number()`` window would pull every row into one task.  Instead
 the rows are range-partitioned and sorted by the ordering columns (a hot key
 value is split across partitions by the later columns), the sorted result is
 checkpointed so that partition contents and row positions are fixed, and each
@@ -21,7 +23,7 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-__all__ = ["ensure_checkpoint_dir", "assign_sequential_ids"]
+__all__ = ["ensure_checkpoint_dir", "assign_sequential_ids", "assign_ids_by_date"]
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -84,3 +86,31 @@ def assign_sequential_ids(
         .select(*[F.col(c) for c in df.columns], ident.alias(id_col))
         .sortWithinPartitions(*order_by)
     )
+
+
+def assign_ids_by_date(
+    df: DataFrame,
+    date: str,
+    reference: str,
+    id_col: str,
+    start: int = 0,
+    range_bits: int = 20,
+) -> DataFrame:
+    """Add ``id_col`` holding start+1 .. start+N in the order of ``date`` and then ``reference``.
+
+    ``reference`` is an integer and unique; neither column may be null.  Each date is cut into ranges
+    of 2 ** ``range_bits`` references, so a range has at most that many rows on any date,
+    however busy it is.  A row's id is its position in its range, after the rows of earlier
+    ranges of the date and of earlier dates.  Only the counts are summed up in order: those of the
+    ranges within each date, and one row for each date over all.
+    """
+    ranged = df.withColumn("_range", F.shiftright(F.col(reference).cast("bigint"), range_bits))
+    counts = ranged.groupBy(date, "_range").agg(F.count(F.lit(1)).alias("_rows"))
+    earlier = lambda window: F.coalesce(F.sum("_rows").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    dates = counts.groupBy(date).agg(F.sum("_rows").alias("_rows"))
+    dates = dates.select(date, earlier(Window.orderBy(date)).alias("_date_offset"))
+    ranges = counts.select(date, "_range", earlier(Window.partitionBy(date).orderBy("_range")).alias("_offset"))
+    offsets = ranges.join(dates, date).select(date, "_range", (F.col("_offset") + F.col("_date_offset")).alias("_offset"))
+    position = F.row_number().over(Window.partitionBy(date, "_range").orderBy(reference))
+    ident = (F.lit(int(start)).cast("bigint") + F.col("_offset") + F.col("_position")).alias(id_col)
+    return ranged.withColumn("_position", position).join(offsets, [date, "_range"]).select(*[F.col(c) for c in df.columns], ident)

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from autoledger.functions.parsing import is_blank
-from autoledger.operators.keys import assign_sequential_ids
+from autoledger.operators.keys import assign_ids_by_date
 
 __all__ = [
     "PAYMENT_METHODS",
@@ -38,6 +38,7 @@ __all__ = [
     "accepted_from_checked",
     "rejected_from_checked",
     "accepted_sales",
+    "well_formed_sales",
     "quarantine_sales",
     "assign_sale_ids",
     "load_sales",
@@ -136,6 +137,11 @@ def _rule_tests(car_known: Column) -> dict[str, Column]:
     return {rule: tests[rule] for rule in SALE_RULES}
 
 
+def _broken_rules(car_known: Column) -> Column:
+    broken = [F.when(test, F.lit(rule)) for rule, test in _rule_tests(car_known).items()]
+    return F.filter(F.array(*broken), lambda rule: rule.isNotNull())
+
+
 def repaired_payment(method: Column) -> Column:
     """The accepted payment method that ``method`` is but for outer spaces and the case of ASCII
     letters; any other text unchanged."""
@@ -152,9 +158,7 @@ def with_broken_rules(deduped: DataFrame, cars: DataFrame) -> DataFrame:
     """
     known = cars.select(F.col("coche_id").alias("car_id"), F.lit(True).alias("_car_known"))
     joined = deduped.join(known, "car_id", "left")
-    car_known = F.coalesce(F.col("_car_known"), F.lit(False))
-    broken = [F.when(test, F.lit(rule)) for rule, test in _rule_tests(car_known).items()]
-    rules = F.filter(F.array(*broken), lambda rule: rule.isNotNull())
+    rules = _broken_rules(F.coalesce(F.col("_car_known"), F.lit(False)))
     return joined.select(*deduped.columns, rules.alias("rules"))
 
 
@@ -190,6 +194,15 @@ def accepted_sales(typed: DataFrame, cars: DataFrame) -> DataFrame:
     return accepted_from_checked(checked_sales(typed, cars))
 
 
+def well_formed_sales(typed: DataFrame) -> DataFrame:
+    """Sales that break no rule of their own; whether the catalogue holds their car isn't looked up.
+
+    For reports that join with the catalogue anyway: they can aggregate these sales by car first,
+    and the join then leaves out unknown cars.
+    """
+    return accepted_from_checked(dedupe_sale_feed(typed).withColumn("rules", _broken_rules(F.lit(True))))
+
+
 def quarantine_sales(typed: DataFrame, cars: DataFrame) -> DataFrame:
     """Every rejected record with its raw fields, copy count and broken rules."""
     return rejected_from_checked(checked_sales(typed, cars))
@@ -197,7 +210,7 @@ def quarantine_sales(typed: DataFrame, cars: DataFrame) -> DataFrame:
 
 def assign_sale_ids(sales: DataFrame, start: int = 0) -> DataFrame:
     """Add ``sale_id``: start+1 .. start+N in (sale_date, txn_ref) order."""
-    return assign_sequential_ids(sales, ["sale_date", "txn_ref"], "sale_id", start=start)
+    return assign_ids_by_date(sales, "sale_date", "txn_ref", "sale_id", start=start)
 
 
 def load_sales(typed: DataFrame, cars: DataFrame, start: int = 0) -> DataFrame:

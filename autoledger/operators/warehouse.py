@@ -72,6 +72,7 @@ __all__ = [
     "write_fact_by_date",
     "read_fact_in_date_range",
     "write_fact_by_car",
+    "join_by_car",
     "write_fact_by_country",
 ]
 
@@ -205,12 +206,13 @@ def store_sales(wh: Warehouse, typed_sales: DataFrame) -> DataFrame:
     cars = wh.cars()
     # Validate once; the fact and the quarantine both come from this result.
     checked = checked_sales(typed_sales, cars).checkpoint(eager=True)
-    fact = assign_sale_ids(accepted_from_checked(checked)).select(*FACT_COLUMNS)
+    accepted = accepted_from_checked(checked)
+    fact = assign_sale_ids(accepted).select(*FACT_COLUMNS)
     _fail_on(check_unique({"fact_sales": fact}), "key check")
-    _fail_on(check_rules(fact), "rule check")
+    _fail_on(check_rules(accepted), "rule check")
     _fail_on(
         check_foreign_keys(
-            fact.select("txn_ref", F.col("coche_id").alias("car_id")),
+            accepted.select("txn_ref", F.col("coche_id").alias("car_id")),
             wh.table("dim_coche"),
             wh.table("dim_marca"),
             wh.table("dim_combustible"),
@@ -424,26 +426,47 @@ def read_fact_in_date_range(spark: SparkSession, path: str, start: str, end: str
     )
 
 
-def write_fact_by_car(fact: DataFrame, table: str, path: str, buckets: int = 64) -> DataFrame:
-    """Store the fact bucketed and sorted by ``coche_id`` as table ``table``.
+def write_fact_by_car(fact: DataFrame, table: str, path: str, buckets: int) -> DataFrame:
+    """Store the fact in ``buckets`` buckets by car as table ``table``, with its files at ``path``.
 
-    The table is registered in the session catalog with its files at
-    ``path``.  A join or aggregation by car on ``spark.table(table)`` with
-    another side bucketed the same way (or small enough to broadcast) needs
-    no shuffle of the fact.  Every write task writes its own rows of each
-    bucket, so a very popular car does not make one write task large.
+    A car with more than a quarter of a bucket's share of the sales is cut into slices by a hash of
+    txn_ref, so that no bucket gets far more rows than the others.  The table ``<table>_slices`` has the
+    number of slices of each such car; it holds at most four cars for every bucket.  ``join_by_car`` joins the
+    stored fact with the catalogue, and only the catalogue is shuffled.
+
+    A good number of buckets gives files of some hundred megabytes.
     """
     spark = fact.sparkSession
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    for name in (table, f"{table}_slices"):
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    per_car = fact.groupBy("coche_id").agg(F.count(F.lit(1)).alias("_n"))
+    share = (per_car.agg(F.sum("_n")).first()[0] or 0) / buckets / 4
+    slices = per_car.filter(F.col("_n") > share).select("coche_id", F.ceil(F.col("_n") / share).cast("int").alias("slices"))
+    slices.write.mode("overwrite").option("path", f"{path}_slices").format("parquet").saveAsTable(f"{table}_slices")
+
+    of = F.pmod(F.xxhash64("txn_ref"), F.coalesce("slices", F.lit(1))).cast("int")
+    sliced = fact.join(F.broadcast(spark.table(f"{table}_slices")), "coche_id", "left").withColumn("slice", of).drop("slices")
     (
-        fact.write.mode("overwrite")
-        .bucketBy(buckets, "coche_id")
-        .sortBy("coche_id")
+        sliced.repartition(buckets, "coche_id", "slice")  # each task writes one bucket
+        .write.mode("overwrite")
+        .bucketBy(buckets, "coche_id", "slice")
+        .sortBy("coche_id", "slice")
         .option("path", path)
         .format("parquet")
         .saveAsTable(table)
     )
-    return spark.table(table)
+    return spark.table(table).select(*fact.columns)
+
+
+def join_by_car(table: str, cars: DataFrame) -> DataFrame:
+    """Each sale of a fact stored by ``write_fact_by_car`` with the columns of its car in ``cars``.
+
+    Cars that were sliced are repeated for each slice, so that every bucket finds its own.
+    """
+    spark = cars.sparkSession
+    every = F.explode(F.sequence(F.lit(0), F.coalesce("slices", F.lit(1)) - 1))
+    repeated = cars.join(F.broadcast(spark.table(f"{table}_slices")), "coche_id", "left").withColumn("slice", every).drop("slices")
+    return spark.table(table).join(repeated, ["coche_id", "slice"]).drop("slice")
 
 
 def write_fact_by_country(fact: DataFrame, path: str) -> None:

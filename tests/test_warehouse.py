@@ -88,7 +88,7 @@ def test_layouts_keep_every_row(spark, sf_small, scratch):
     by_country = os.path.join(scratch, "by_country")
     warehouse.write_fact_by_country(fact, by_country)
     assert sorted(map(tuple, spark.read.parquet(by_country).select("txn_ref", "sale_id").collect())) == expected
-    by_car = warehouse.write_fact_by_car(fact, "fact_by_car_test", os.path.join(scratch, "by_car"))
+    by_car = warehouse.write_fact_by_car(fact, "fact_by_car_test", os.path.join(scratch, "by_car"), 8)
     assert sorted(map(tuple, by_car.select("txn_ref", "sale_id").collect())) == expected
 
 
