@@ -44,7 +44,8 @@ def expected_units(monthly: DataFrame, first: datetime.date) -> DataFrame:
 
     together = past.groupBy("year", "step").agg(F.sum("unidades").alias("units"))
     years = together.groupBy("year").agg(F.sum("units").alias("total"), F.count("*").alias("months")).filter("months = 12")
-    season = together.join(years, "year").groupBy("step").agg(F.avg(12 * F.col("units") / F.col("total")).alias("season"))
+    each = F.array_sort(F.collect_list((12 * F.col("units") / F.col("total")).cast("double")))  # one value a year, added up in the same order always
+    season = together.join(years, "year").groupBy("step").agg((F.aggregate(each, F.lit(0.0), lambda a, b: a + b) / F.count("*")).alias("season"))
     total = lambda year: F.max(F.when(F.col("year") == year, F.col("total")))
     growth = years.agg(F.coalesce(total(0) / total(1), F.lit(1.0)).alias("growth")).first()["growth"]
     months = brands.select("marca", "level", F.explode(F.sequence(F.lit(0), F.lit(11))).alias("step"))
@@ -70,7 +71,7 @@ def choose_blend(monthly: DataFrame, first: datetime.date) -> tuple[float, float
     errors = told.agg(*[e.alias(str(i)) for i, e in enumerate(missed)]).first()
     if errors[0] is None:
         return _WITHOUT_HISTORY
-    return BLENDS[min(range(len(BLENDS)), key=lambda i: errors[i])]
+    return BLENDS[min(range(len(BLENDS)), key=lambda i: round(float(errors[i]), 6))]
 
 
 def forecast_brand_units(cars: DataFrame, sales: DataFrame, first: datetime.date = datetime.date(2024, 1, 1)) -> DataFrame:
