@@ -1,12 +1,14 @@
 """Pack tokenized documents into training sequences without padding.
 
-Harmonic packing sorts lengths into classes of which a sequence holds exactly 1, 2, 4, ...
-pieces, and fills each class's sequences with that fixed number.  Documents may be cut, so a
-document's ids fall into whole sequences first and the rest into one piece for each binary
-digit of its length; every piece then has exactly its class's length.  Each task fills its
-own sequences while it reads, so nothing is shuffled and no task waits for another.
-
-A null or empty text is a document of its end id alone.  Repeated rows are packed again.
+Harmonic packing sorts documents by length into classes: class ``k`` holds those of which exactly
+``k`` fit into a sequence, whatever their lengths in the class.  A sequence takes ``k`` whole
+documents of one class, and the next of that class is cut to fill what they leave free; its rest
+goes on in the class of its new length.  So at most one document is cut for each sequence.
+Documents longer than a sequence fill whole ones first.  Each task fills its own sequences while
+it reads, so nothing is shuffled and no task waits for another.
+
+A null or empty text is a document of its end id alone.  Repeated rows are packed again.  The name
+of a special token in a text is encoded as that token, as the tokenizer does by itself.
 Only ``doc_id`` and ``text`` are read, whatever other columns there are.
 """
 
@@ -15,7 +17,8 @@ from __future__ import annotations
 import functools
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +36,8 @@ class UnitTokenizer:
     """Token ids of whole texts, encoding each distinct stretch of text once.
 
     A byte-level tokenizer never joins a letter to white space that follows it, so a text can
-    be cut before every run of white space and its parts encoded alone.
+    be cut before every run of white space and its parts encoded alone.  Special tokens must not
+    hold white space.
     """
 
     def __init__(self, path: str) -> None:
@@ -41,7 +45,6 @@ class UnitTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # a special token's name in a text is plain text
         self.forget()
 
     def forget(self) -> None:
@@ -102,41 +105,75 @@ def unit_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
-def cut_lengths(total: int, capacity: int) -> list[int]:
-    """Whole sequences, then the binary digits of the rest, longest first."""
-    rest = total % capacity
-    return [capacity] * (total // capacity) + [1 << k for k in range(rest.bit_length() - 1, -1, -1) if rest >> k & 1]
+class Piece(NamedTuple):
+    """Consecutive ids of a document, from its id number ``start`` on."""
+
+    doc_id: int
+    start: int
+    ids: np.ndarray
+    doc_tokens: int
+
+    def cut(self, length: int) -> tuple[Piece, Piece]:
+        return self._replace(ids=self.ids[:length]), self._replace(start=self.start + length, ids=self.ids[length:])
 
 
 class SequenceFiller:
-    """Gives pieces their sequence and offset; a class's pieces wait until they fill one."""
+    """Gives pieces their sequence and offset.
+
+    Fewer than ``2 * sqrt(capacity)`` classes hold any length, and what waits in one is shorter than a sequence.
+    """
 
     def __init__(self, capacity: int, first_id: int) -> None:
         self.capacity, self.next_id = capacity, first_id
-        self.waiting: dict[int, list[tuple]] = {}
-
-    def add(self, piece: tuple, length: int) -> Iterator[tuple]:
-        waiting = self.waiting.setdefault(length, [])
-        waiting.append(piece)
-        if len(waiting) * length == self.capacity:
-            yield from self._placed(waiting, length)
-            self.waiting[length] = []
-
-    def finish(self) -> Iterator[tuple]:
-        """The pieces still waiting, in sequences whose lengths are powers of two."""
-        for length, waiting in self.waiting.items():
-            while waiting:
-                n = 1 << (len(waiting).bit_length() - 1)
-                yield from self._placed(waiting[:n], length)
-                waiting = waiting[n:]
-        self.waiting = {}
-
-    def _placed(self, pieces: list[tuple], length: int) -> Iterator[tuple]:
-        for k, piece in enumerate(pieces):
-            yield (*piece, self.next_id, k * length)
+        self.waiting: dict[int, list[Piece]] = {}
+        self.free: dict[int, int] = {}
+
+    def add(self, piece: Piece) -> Iterator[tuple[Piece, int, int]]:
+        while len(piece.ids) >= self.capacity:
+            whole, piece = piece.cut(self.capacity)
+            yield from self._placed([whole])
+        while len(piece.ids):
+            k = self.capacity // len(piece.ids)
+            waiting, free = self.waiting.pop(k, []), self.free.pop(k, self.capacity)
+            if len(waiting) == k:  # one more than fits, so some of it is left
+                part, piece = piece.cut(free)
+                yield from self._placed([*waiting, part])
+            elif len(piece.ids) == free:
+                yield from self._placed([*waiting, piece])
+                return
+            else:
+                self.waiting[k], self.free[k] = [*waiting, piece], free - len(piece.ids)
+                return
+
+    def finish(self) -> Iterator[tuple[Piece, int, int]]:
+        """What still waits, in full sequences and then some whose lengths are powers of two."""
+        rest = [piece for k in sorted(self.waiting) for piece in self.waiting[k]][::-1]
+        self.waiting, self.free = {}, {}
+        for free in sequence_lengths(sum(len(piece.ids) for piece in rest), self.capacity):
+            own = []
+            while free:
+                piece = rest.pop()
+                if len(piece.ids) > free:
+                    piece, later = piece.cut(free)
+                    rest.append(later)
+                own.append(piece)
+                free -= len(piece.ids)
+            yield from self._placed(own)
+
+    def _placed(self, pieces: list[Piece]) -> Iterator[tuple[Piece, int, int]]:
+        offset = 0
+        for piece in pieces:
+            yield piece, self.next_id, offset
+            offset += len(piece.ids)
         self.next_id += 1
 
 
+def sequence_lengths(total: int, capacity: int) -> list[int]:
+    """Full sequences, then the binary digits of the rest, longest first."""
+    rest = total % capacity
+    return [capacity] * (total // capacity) + [1 << k for k in range(rest.bit_length() - 1, -1, -1) if rest >> k & 1]
+
+
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 1, with_ids: bool = False) -> DataFrame:
     """One row for each piece of a document: its place in the document and in a sequence.
 
@@ -149,7 +186,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id
     fields = [(name, pa.int64()) for name in ("doc_id", "start", "length", "ids_crc32", "doc_tokens")] + [("ids", pa.list_(pa.int32()))] * with_ids + [("sequence_id", pa.int64()), ("offset", pa.int64())]
     order = [x.split()[0] for x in schema.split(", ")]
 
-    def table(rows: list[tuple]) -> pa.RecordBatch:
+    def table(placed: Iterable[tuple[Piece, int, int]]) -> pa.RecordBatch:
+        rows = [(p.doc_id, p.start, len(p.ids), zlib.crc32(p.ids), p.doc_tokens, *([p.ids.astype(np.int32)] if with_ids else []), sequence, offset) for p, sequence, offset in placed]
         columns = list(zip(*rows)) or [()] * len(fields)
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, (_, t) in zip(columns, fields)], [n for n, _ in fields]).select(order)
 
@@ -159,16 +197,11 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id
         for batch in batches:
             for rows, data, offsets in textscan.blocks(batch, max_bytes=_SCAN_BYTES):
                 ids, starts = units.encode(data, offsets)
-                out: list[tuple] = []
+                out: list[tuple[Piece, int, int]] = []
                 for doc_id, a, b in zip(rows.column(0).to_pylist(), starts[:-1].tolist(), starts[1:].tolist()):
                     own = np.append(ids[a:b], np.uint32(end_id)).astype("<u4")
-                    at = 0
-                    for length in cut_lengths(len(own), capacity):
-                        part = own[at : at + length]
-                        piece = (doc_id, at, length, zlib.crc32(part), len(own), *([part.astype(np.int32)] if with_ids else []))
-                        out.extend(filler.add(piece, length))
-                        at += length
+                    out.extend(filler.add(Piece(doc_id, 0, own, len(own))))
                 yield table(out)
-        yield table(list(filler.finish()))
+        yield table(filler.finish())
 
     return docs.select(docs["doc_id"].cast("long"), docs["text"].cast("string")).mapInArrow(pack, schema)

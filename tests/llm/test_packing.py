@@ -9,7 +9,7 @@ import pytest
 
 from autoledger.llm import packing
 
-TEXTS = ["a  b", "x \n\n y", "  lead", "trail  ", "　 z 12 ,a", "", None, "tab\tq", "a b c'll don't", "a\x85 b  c", "<|endoftext|> hi", "ç è", "👍 ok", "word " * 5000, "same", "same"]
+TEXTS = ["a  b", "x \n\n y", "  lead", "trail  ", "　 z 12 ,a", "", None, "tab\tq", "a b c'll don't", "a\x85 b  c", "<|endoftext|> hi", "a  <|endoftext|><|endoftext|>\n b<|endoftext|>", "ç è", "👍 ok", "word " * 5000, "same", "same"]
 
 
 @pytest.fixture(scope="module")
@@ -22,7 +22,6 @@ def test_every_id_lies_in_one_piece(pieces):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.environ["TOKENIZER_DIR"] + "/byte_bpe_50k.json")
-    tokenizer.encode_special_tokens = True
     found = defaultdict(list)
     for p in sorted(pieces, key=lambda p: (p.doc_id, p.start)):
         assert p.start == len(found[p.doc_id]) and p.length == len(p.ids)
@@ -45,6 +44,26 @@ def test_sequences_have_no_gap_and_need_no_padding(pieces):
         assert end <= 256 and end & (end - 1) == 0
 
 
+def test_whole_documents_of_one_class_and_one_cut():
+    rng = np.random.default_rng(5)
+    lengths = [1, 256, 255, 257, 128, 128, 64, 600] + rng.integers(1, 300, 2000).tolist()
+    filler = packing.SequenceFiller(256, 0)
+    full = [x for i, n in enumerate(lengths) for x in filler.add(packing.Piece(i, 0, np.arange(n), n))]
+    last = list(filler.finish())
+    sequences = defaultdict(list)
+    for piece, sequence, _ in full:
+        sequences[sequence].append(len(piece.ids))
+    for parts in sequences.values():
+        k = 256 // parts[0]
+        assert sum(parts) == 256 and len(parts) - k in (0, 1)
+        assert all(256 // n == k for n in parts[:k])
+    assert len(full) + len(last) <= len(lengths) + 1 + len({s for _, s, _ in full + last})
+    ids = defaultdict(list)
+    for piece, _, _ in sorted(full + last, key=lambda x: x[0][:2]):
+        ids[piece.doc_id] += piece.ids.tolist()
+    assert [ids[i] for i in range(len(lengths))] == [list(range(n)) for n in lengths]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert packing.pack_documents(docs, os.environ["TOKENIZER_DIR"] + "/byte_bpe_50k.json").count() == 0
