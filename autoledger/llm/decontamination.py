@@ -7,9 +7,11 @@ of diagonals (place in the document less place in the item), and only bands with
 are aligned, within the band.  Documents are read once for each slice of the benchmark; a
 slice has a bounded size, so that a benchmark of any size can be searched.
 
-Letter case and the kind of white space don't count.  Null and empty texts match nothing,
-and items of fewer than ``SHORTEST`` bytes are left out, as plain text holds them by chance.
-Repeated documents and repeated items are reported each.
+Items of fewer than ``SHORT`` bytes have too few q-grams for that and are searched unedited, as whole
+words.  Plain text holds such items by chance, so they remove a document only if the caller says so.
+
+Letter case and the kind of white space don't count, nor does white space around an item.  Null and
+blank texts match nothing.  Repeated documents and repeated items are reported each.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 
 from autoledger.llm import textscan
 
-Q, SHORTEST, _WIDEST_LETTER = 12, 30, 4
+Q, SHORT, _WIDEST_LETTER = 12, 30, 4
 _BLANK = np.arange(256, dtype=np.uint8)
 _BLANK[9:14] = 32
 _FILTER_BITS = 24
@@ -42,28 +44,63 @@ def _q_grams(data: np.ndarray) -> np.ndarray:
     return textscan.mix((sums[Q:] - sums[:-Q]) * textscan.powers(textscan._INVERSE, len(sums))[: len(sums) - Q])
 
 
+class ShortItems:
+    """Items that are looked up whole, by the hash of their bytes."""
+
+    def __init__(self, items: list[tuple[int, bytes]]) -> None:
+        self.known: dict[int, dict[int, list[int]]] = {}
+        for i, text in items:
+            data = np.frombuffer(text, np.uint8)
+            key = textscan.span_hashes(textscan.prefix_hashes(data), np.array([0]), np.array([len(data)]))
+            self.known.setdefault(len(text), {}).setdefault(int(key[0]), []).append(i)
+
+    def search(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
+        """Each place between word ends where an item stands in folded bytes."""
+        if not self.known or not len(data):
+            return
+        edge = np.ones(len(data) + 1, bool)
+        edge[1:-1] = ~(textscan.is_word(data[1:]) & textscan.is_word(data[:-1]))
+        edge[offsets] = True
+        starts = np.flatnonzero(edge[:-1] & (data != 32))
+        sums = textscan.prefix_hashes(data)
+        row_end = offsets[np.searchsorted(offsets, starts, "right")]
+        for size, keys in self.known.items():
+            at = starts[starts + size <= row_end]
+            at = at[edge[at + size]]
+            hashes = textscan.span_hashes(sums, at, at + size)
+            for a, key in zip(at[(own := np.isin(hashes, np.array(list(keys), np.uint64)))].tolist(), hashes[own].tolist()):
+                for i in keys[key]:
+                    yield int(np.searchsorted(offsets, a, "right")) - 1, i, a, a + size, 0
+
+
 class ItemIndex:
     """The q-grams of one slice of the benchmark, sorted, with their items and places."""
 
     def __init__(self, items: list[tuple[int, str]], edit_share: float) -> None:
-        self.items = [(i, folded(np.frombuffer(x.encode(), np.uint8)).tobytes()) for i, x in items]
+        every = [(i, folded(np.frombuffer(x.encode(), np.uint8)).tobytes().strip()) for i, x in items]
+        self.short = ShortItems([(i, x) for i, x in every if 0 < len(x) < SHORT])
+        self.items = [(i, x) for i, x in every if len(x) >= SHORT]
         self.texts = [x.decode() for _, x in self.items]
-        sizes = np.array([len(x) for _, x in self.items])
+        sizes = np.array([len(x) for _, x in self.items], int)
         cost = Q + _WIDEST_LETTER - 1  # q-grams of bytes that one edited letter can spoil
         self.edits = np.minimum((np.array([len(x) for x in self.texts]) * edit_share).astype(int), (sizes - Q) // cost)
         self.least = sizes - Q + 1 - cost * self.edits
         grams = [_q_grams(np.frombuffer(x, np.uint8)) for _, x in self.items]
-        hashes = np.concatenate(grams)
+        hashes = np.concatenate([np.zeros(0, np.uint64), *grams])
         order = np.argsort(hashes, kind="stable")
         self.hashes = hashes[order]
-        self.item = np.repeat(np.arange(len(grams)), [len(g) for g in grams])[order]
-        self.place = np.concatenate([np.arange(len(g)) for g in grams])[order]
+        self.item = np.repeat(np.arange(len(grams)), np.array([len(g) for g in grams], int))[order]
+        self.place = np.concatenate([np.zeros(0, int), *(np.arange(len(g)) for g in grams)])[order]
         self.present = np.zeros(1 << _FILTER_BITS, bool)
         self.present[self.hashes >> np.uint64(64 - _FILTER_BITS)] = True
 
-    def search(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
-        """Row, item, start, end and edits of each passage; places count bytes of the block."""
+    def search(self, data: np.ndarray, offsets: np.ndarray, shortest: int = 0) -> Iterator[tuple[int, int, int, int, int]]:
+        """Row, item id, start, end and edits of each passage; places count bytes of the block."""
         data = folded(data)
+        if shortest < SHORT:
+            yield from (x for x in self.short.search(data, offsets) if x[3] - x[2] >= shortest)
+        if not len(self.items):
+            return
         hashes = _q_grams(data)
         at = np.flatnonzero(self.present[hashes >> np.uint64(64 - _FILTER_BITS)])
         low, high = np.searchsorted(self.hashes, hashes[at]), np.searchsorted(self.hashes, hashes[at], "right")
@@ -88,7 +125,7 @@ class ItemIndex:
             found = self._aligned(i, region)
             if found:
                 end_of[r, i] = start + found[1]
-                yield r, i, start + found[0], start + found[1], found[2]
+                yield r, self.items[i][0], start + found[0], start + found[1], found[2]
 
     def _aligned(self, item: int, region: bytes) -> tuple[int, int, int] | None:
         exact = region.find(self.items[item][1])
@@ -127,7 +164,7 @@ def banded_end(item: str, text: str, band: int, free_start: bool = True) -> tupl
 
 def _slices(docs: DataFrame, benchmark: DataFrame, edit_share: float, slice_bytes: int) -> list[Broadcast]:
     """One index for each part of the benchmark of about ``slice_bytes`` of text."""
-    items = benchmark.select(F.col("item_id").cast("long").alias("i"), F.col("text").cast("string").alias("x")).where(F.octet_length("x") >= SHORTEST)
+    items = benchmark.select(F.col("item_id").cast("long").alias("i"), F.col("text").cast("string").alias("x")).where(F.length("x") > 0)
     total = items.agg(F.sum(F.octet_length("x"))).first()[0] or 0
     n = -(-total // slice_bytes)
     parts = (items.where(F.pmod(F.xxhash64("i", "x"), F.lit(n)) == k).collect() for k in range(n))
@@ -147,7 +184,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.0
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for rows, data, offsets in textscan.blocks(batch, "_text"):
-                    found = [(rows.column(0)[r].as_py(), index.value.items[i][0], a - int(offsets[r]), b - int(offsets[r]), e) for r, i, a, b, e in index.value.search(data, offsets)]
+                    found = [(rows.column(0)[r].as_py(), i, a - int(offsets[r]), b - int(offsets[r]), e) for r, i, a, b, e in index.value.search(data, offsets)]
                     columns = list(zip(*found)) or [()] * 5
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 4 + [pa.int32()])], ["doc_id", "item_id", "start", "end", "edits"])
 
@@ -157,8 +194,11 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.0
     return reduce(DataFrame.unionByName, found) if found else docs.sparkSession.createDataFrame([], schema)
 
 
-def without_passages(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.05, slice_bytes: int = 8 << 20) -> DataFrame:
-    """The documents that hold no passage of the benchmark, unchanged."""
+def without_passages(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.05, slice_bytes: int = 8 << 20, shortest: int = SHORT) -> DataFrame:
+    """The documents that hold no passage of the benchmark, unchanged.
+
+    Items of fewer than ``shortest`` bytes remove no document; with 0, each does that a document quotes.
+    """
     ready = _with_row(docs)
 
     def free_of(docs: DataFrame, index: Broadcast) -> DataFrame:
@@ -166,7 +206,7 @@ def without_passages(docs: DataFrame, benchmark: DataFrame, edit_share: float =
             for batch in batches:
                 for rows, data, offsets in textscan.blocks(batch, "_text"):
                     clean = np.ones(rows.num_rows, bool)
-                    clean[[r for r, *_ in index.value.search(data, offsets)]] = False
+                    clean[[r for r, *_ in index.value.search(data, offsets, shortest)]] = False
                     yield rows.filter(pa.array(clean))
 
         return docs.mapInArrow(scan, docs.schema)

@@ -114,6 +114,11 @@ def is_space(data: np.ndarray) -> np.ndarray:
     return _SPACE[data]
 
 
+def is_word(data: np.ndarray) -> np.ndarray:
+    """ASCII letters and digits, and every byte beyond ASCII."""
+    return _KIND[data] == 1
+
+
 def lower_ascii(data: np.ndarray) -> np.ndarray:
     return _LOWER[data]
 

@@ -39,6 +39,19 @@ def test_other_documents_stay(tables):
     assert sorted(r.doc_id for r in left.collect()) == [0, 1, 2, 5, 6]
 
 
+@pytest.mark.parametrize("slice_bytes", [1 << 20, 10])
+def test_short_items_are_found_as_whole_words(spark, slice_bytes):
+    items = spark.createDataFrame([(1, "Who wrote Faust?"), (2, " four\t"), (3, "x" * 29), (4, " \n"), (5, "four")], "item_id long, text string")
+    docs = spark.createDataFrame([(0, "Q: who WROTE\nfaust? A"), (1, "fourteen petit-fours"), (2, "four"), (3, "x" * 30), (4, "it was four, é four"), (5, "x" * 29), (6, None), (7, "fo"), (8, "ur")], "doc_id long, text string").coalesce(1)
+    found = decontamination.find_passages(docs, items, slice_bytes=slice_bytes).collect()
+    assert sorted((r.doc_id, r.item_id, r.start, r.end, r.edits) for r in found) == [
+        (0, 1, 3, 19, 0), (2, 2, 0, 4, 0), (2, 5, 0, 4, 0), (4, 2, 7, 11, 0), (4, 2, 16, 20, 0), (4, 5, 7, 11, 0), (4, 5, 16, 20, 0), (5, 3, 0, 29, 0)
+    ]
+    assert decontamination.without_passages(docs, items, slice_bytes=slice_bytes).count() == 9
+    left = {k: sorted(r.doc_id for r in decontamination.without_passages(docs, items, slice_bytes=slice_bytes, shortest=k).collect()) for k in (0, 10)}
+    assert left == {0: [1, 3, 6, 7, 8], 10: [1, 2, 3, 4, 6, 7, 8]}
+
+
 def test_no_benchmark(tables):
     docs, items = tables
     assert decontamination.find_passages(docs, items.limit(0)).count() == 0
