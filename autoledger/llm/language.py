@@ -127,12 +127,15 @@ def fit(texts: list[str], languages: list[str], rounds: int = 250, batch: int =
 def learn(docs: DataFrame, usable: Column, per_language: int = 300, longest: int = 20_000, seed: int = 1) -> Network | None:
     """A network from at most ``per_language`` documents of each language, chosen by a hash.
 
-    Documents of more than ``longest`` characters aren't learnt from.
+    Of a text with more than ``longest`` characters a stretch of that length is learnt from, at a
+    place chosen by the same hash.  Prediction reads whole texts.
     """
-    texts = docs.where(usable & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & (F.length("text") <= longest))
+    texts = docs.where(usable & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     order = F.xxhash64("doc_id", "text")
+    spare = F.greatest(F.length("text") - longest, F.lit(0))
+    stretch = F.substring("text", (F.pmod("key", spare + 1) + 1).cast("int"), F.lit(longest))
     chosen = texts.select("lang", order.alias("key")).withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("key"))).where(F.col("place") <= per_language)
-    rows = texts.withColumn("key", order).join(F.broadcast(chosen.select("key").distinct()), "key", "left_semi").orderBy("key").select("lang", "text").collect()  # per_language for each language
+    rows = texts.withColumn("key", order).join(F.broadcast(chosen.select("key").distinct()), "key", "left_semi").orderBy("key").select("lang", stretch.alias("text")).collect()  # per_language for each language
     return fit([r["text"] for r in rows], [r["lang"] for r in rows], seed=seed) if rows else None
 
 

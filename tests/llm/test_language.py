@@ -48,3 +48,13 @@ def test_held_out_accuracy(docs):
 def test_nothing_to_learn(docs):
     assert language.learn(docs, F.lit(False)) is None
     assert {r.lang_pred for r in language.predict(docs, None).collect()} == {"und"}
+
+
+def test_language_of_long_texts_only(spark):
+    rng = np.random.default_rng(8)
+    text = lambda parts, n: " ".join("".join(rng.choice(parts, 2)) for _ in range(n))
+    short, long = ["tion", "the", "ing"], ["ung", "sch", "ein"]
+    rows = [(i, text(short, 60), "xa") for i in range(40)] + [(i, text(long, 400), "xb") for i in range(40, 50)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = language.predict(docs, language.learn(docs, F.lit(True), longest=500)).collect()
+    assert all(r.lang_pred == r.lang for r in found)
