@@ -20,11 +20,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from autoledger.operators import catalog as catalog_ops
-from autoledger.operators import constraints
+from autoledger.operators import books, constraints, revisions
 from autoledger.operators import sales as sales_ops
 from autoledger.operators import warehouse as wh_ops
 from autoledger.operators.keys import ensure_checkpoint_dir
-from autoledger.plans import business, catalog_reports, customers, forecast, monitoring, selections, views
+from autoledger.plans import business, catalog_reports, customers, forecast, monitoring, price_estimates, selections, views
 from autoledger.sources import raw
 
 __all__ = ["table_path", "work_dir", "load"]
@@ -297,6 +297,29 @@ def reload_repaired_sales(spark, tables_dir):
     return outcome.select("txn_ref", F.col("recovered").alias("recuperada"), F.col("broken_rules").alias("reglas_rotas"))
 
 
+def merge_duplicate_models(spark, tables_dir):
+    """Merges cars listed twice and lists what each car became, with its sales."""
+    return revisions.merge_duplicate_models(_rebuilt(spark, tables_dir, "merge"))
+
+
+def _sales_with_arrival(spark, tables_dir):
+    from pyspark.sql import functions as F
+
+    deduped = sales_ops.dedupe_sale_feed(_typed_sales(spark, tables_dir))
+    return sales_ops.with_broken_rules(deduped, _cars(spark, tables_dir)).filter(F.size("rules") == 0)
+
+
+def close_monthly_books(spark, tables_dir):
+    """Closes all months that have ended by the latest arrival and lists each month's revenue."""
+    import datetime
+
+    from pyspark.sql import functions as F
+
+    latest = raw.read_sales_text(spark, table_path(tables_dir, "sale_feed")).agg(F.max("received_at")).first()[0]
+    until = (latest or datetime.datetime.min) + datetime.timedelta(microseconds=1)
+    return books.close_books(_sales_with_arrival(spark, tables_dir), os.path.join(work_dir(spark, "books"), "closed"), until)
+
+
 def current_brand_sales(spark, tables_dir):
     """Appends the batches and reads each brand's sales from the warehouse's view and function."""
     wh_ops.append_sale_batches(_rebuilt(spark, tables_dir, "current"), _batches(spark, tables_dir))
@@ -500,12 +523,7 @@ def quarantine_catalog(spark, tables_dir):
 
 def arrival_lag_profile(spark, tables_dir):
     """Accepted sales per band of days between sale date and first arrival."""
-    from pyspark.sql import functions as F
-
-    cars = _cars(spark, tables_dir)
-    checked = sales_ops.with_broken_rules(sales_ops.dedupe_sale_feed(_typed_sales(spark, tables_dir)), cars)
-    accepted = checked.filter(F.size("rules") == 0)
-    return monitoring.arrival_lag_profile(accepted)
+    return monitoring.arrival_lag_profile(_sales_with_arrival(spark, tables_dir))
 
 
 def batch_outcomes(spark, tables_dir):
@@ -553,3 +571,8 @@ def brand_switching(spark, tables_dir):
 def customer_cohorts(spark, tables_dir):
     """Customers by the year of their first purchase, followed over later years."""
     return customers.customer_cohorts(load(spark, tables_dir)[1])
+
+
+def estimate_car_prices(spark, tables_dir):
+    """Each car's price and what it should cost by the prices of other cars."""
+    return price_estimates.estimate_car_prices(_cars(spark, tables_dir))

@@ -7,12 +7,13 @@ Tables are Parquet directories under one root folder:
     annual_summary                   -- the stored yearly summary
     quarantine_catalog, quarantine_sales -- rejected input with broken rules
     batch_log                        -- outcome of each batch of the last append
+    merged_cars                      -- what each car became that was merged with another
 
 The fact has one folder for each load: the first for the feed, then one for each
 append run or reload of repaired sales.  What was appended, and the largest id, are
 read from the fact itself, so a write either shows up everywhere or nowhere.
 
-Loads and the sales quarantine are stored in editions (``operators/editions.py``):
+Loads, cars and the sales quarantine are stored in editions (``operators/editions.py``):
 taking rows out writes the others as a new edition, and a failed run can be repeated.
 Everything else that depends on the fact is worked out from it again afterwards.
 
@@ -68,6 +69,7 @@ __all__ = [
     "stored_batches",
     "reload_repaired_sales",
     "refresh_annual_summary",
+    "refresh_dependents",
     "preview_sales",
     "write_fact_by_date",
     "read_fact_in_date_range",
@@ -110,7 +112,7 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         if name == "fact_sales":
             return self.loads().select(*FACT_COLUMNS)
-        if name == "quarantine_sales":
+        if name in ("dim_coche", "quarantine_sales"):
             return editions.read(self.spark, self.path(name))
         return self.spark.read.parquet(self.path(name))
 
@@ -133,6 +135,19 @@ class Warehouse:
             self.table("dim_coche"), self.table("dim_marca"), self.table("dim_combustible")
         )
 
+    def merged_cars(self) -> DataFrame:
+        """``coche_id`` of each car merged with another since the last rebuild, and ``coche_final``, the car that stayed."""
+        if editions.newest(self.spark, self.path("merged_cars")) is None:
+            return self.spark.createDataFrame([], "coche_id bigint, coche_final bigint")
+        return editions.read(self.spark, self.path("merged_cars"))
+
+    def with_current_cars(self, records: DataFrame) -> DataFrame:
+        """Sale records whose ``car_id`` names the car that a merged one became."""
+        if editions.newest(self.spark, self.path("merged_cars")) is None:
+            return records
+        merged = self.merged_cars().withColumnRenamed("coche_id", "car_id")
+        return records.join(merged, "car_id", "left").withColumn("car_id", F.coalesce("coche_final", "car_id")).select(*records.columns)
+
     def sales(self) -> DataFrame:
         """The fact: the loaded sales plus every appended batch."""
         return self.table("fact_sales")
@@ -189,7 +204,9 @@ def store_catalog(wh: Warehouse, raw_catalog: DataFrame) -> DataFrame:
     brands, fuels = wh.table("dim_marca"), wh.table("dim_combustible")
     dim_coche = build_catalog(cars, brands, fuels)
     _fail_on(check_unique({"dim_marca": brands, "dim_combustible": fuels}), "key check")
-    _write(dim_coche, wh.path("dim_coche"))
+    if editions.newest(wh.spark, wh.path("merged_cars")) is not None:
+        editions.replace(wh.merged_cars().limit(0), wh.path("merged_cars"))
+    editions.replace(dim_coche, wh.path("dim_coche"))
     _fail_on(check_unique({"dim_coche": wh.table("dim_coche")}), "key check")
     _write(catalog_rejects(raw_catalog), wh.path("quarantine_catalog"))
     return wh.cars()
@@ -293,7 +310,7 @@ def append_sale_batches(wh: Warehouse, typed_batches: DataFrame) -> DataFrame:
     rerun skips batches that the fact holds, so none is appended twice.
     """
     cars = wh.cars()
-    checked = with_broken_rules(dedupe_sale_feed(typed_batches), cars)
+    checked = with_broken_rules(wh.with_current_cars(dedupe_sale_feed(typed_batches)), cars)
     _write(_batch_status(checked).orderBy("batch_no"), wh.path("batch_log"))
     status = wh.table("batch_log")
 
@@ -324,6 +341,13 @@ def _refresh_readers(wh: Warehouse) -> None:
     wh.register_views()
 
 
+def refresh_dependents(wh: Warehouse) -> None:
+    """Work out the people dimensions, the summary and the views again after sales have changed or gone."""
+    sales = wh.sales()
+    _write_all([(build_id_dimension(sales, column), wh.path(table)) for table, column in PEOPLE_DIMENSIONS.items()])
+    _refresh_readers(wh)
+
+
 def withdraw_sale_batch(wh: Warehouse, batch_no: int) -> bool:
     """Take an appended batch out of the warehouse again; whether it was there.
 
@@ -337,9 +361,7 @@ def withdraw_sale_batch(wh: Warehouse, batch_no: int) -> bool:
     holding = [r["load"] for r in loads.filter((F.col("load") > 0) & own).select("load").distinct().collect()]
     for load in holding:  # an append run adds each batch once, so there is one
         editions.replace(loads.filter((F.col("load") == load) & ~own).drop("load"), wh.load_path(load))
-    sales = wh.sales()
-    _write_all([(build_id_dimension(sales, column), wh.path(table)) for table, column in PEOPLE_DIMENSIONS.items()])
-    _refresh_readers(wh)
+    refresh_dependents(wh)
     return bool(holding)
 
 
@@ -368,7 +390,7 @@ def reload_repaired_sales(wh: Warehouse) -> DataFrame:
     """
     rejected = wh.table("quarantine_sales")
     repaired = rejected.withColumn("payment_method", repaired_payment(F.col("payment_method"))).drop("rules")
-    judged = with_broken_rules(repaired, wh.cars())
+    judged = with_broken_rules(wh.with_current_cars(repaired), wh.cars())
     passed = accepted_from_checked(judged)
     fresh = passed.join(wh.sales().select("txn_ref"), "txn_ref", "left_anti")
     _add_load(wh, assign_sale_ids(fresh, start=_highest_id(wh)).withColumn("batch_no", F.lit(None).cast("int")))
@@ -385,7 +407,7 @@ def preview_sales(wh: Warehouse, trial: DataFrame) -> DataFrame:
     out, in txn_ref order.  For a report over all sales, union them with
     ``wh.sales()``; discarding the result is the rollback.
     """
-    valid = accepted_sales(trial, wh.cars())
+    valid = accepted_sales(wh.with_current_cars(trial), wh.cars())
     return assign_sequential_ids(valid, ["txn_ref"], "sale_id", start=_highest_id(wh)).select(*FACT_COLUMNS)
 
 
