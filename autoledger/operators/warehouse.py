@@ -41,7 +41,7 @@ from autoledger.operators.catalog import (
     load_catalog,
 )
 from autoledger.operators.constraints import check_foreign_keys, check_rules, check_unique
-from autoledger.operators.keys import assign_sequential_ids
+from autoledger.operators.keys import assign_sequential_ids, ensure_checkpoint_dir
 from autoledger.operators.sales import (
     FACT_COLUMNS,
     accepted_from_checked,
@@ -461,7 +461,8 @@ def write_fact_by_car(fact: DataFrame, table: str, path: str, buckets: int) -> D
     spark = fact.sparkSession
     for name in (table, f"{table}_slices"):
         spark.sql(f"DROP TABLE IF EXISTS {name}")
-    per_car = fact.groupBy("coche_id").agg(F.count(F.lit(1)).alias("_n"))
+    ensure_checkpoint_dir(spark)
+    per_car = fact.groupBy("coche_id").agg(F.count(F.lit(1)).alias("_n")).checkpoint()
     share = (per_car.agg(F.sum("_n")).first()[0] or 0) / buckets / 4
     slices = per_car.filter(F.col("_n") > share).select("coche_id", F.ceil(F.col("_n") / share).cast("int").alias("slices"))
     slices.write.mode("overwrite").option("path", f"{path}_slices").format("parquet").saveAsTable(f"{table}_slices")

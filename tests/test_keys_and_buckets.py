@@ -59,3 +59,16 @@ def test_reports_by_brand_aggregate_by_car_before_the_join(spark, sf_small):
             assert not any("Join" in line and "car_id" in line and "coche_id" in line and "LeftOuter" in line for line in plan)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_bucketed_fact_is_worked_out_twice_at_most(spark, scratch):
+    worked_out = spark.sparkContext.accumulator(0)
+
+    def count(row):
+        worked_out.add(1)
+        return row
+
+    rows = spark.sparkContext.parallelize([(i, i % 50) for i in range(1000)], 2).map(count)
+    fact = spark.createDataFrame(rows, "txn_ref long, coche_id long")
+    assert warehouse.write_fact_by_car(fact, "counted_fact_test", os.path.join(scratch, "by_car"), 4).count() == 1000
+    assert worked_out.value <= 2000
