@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pytest
 
+from autoledger import jobs
 from autoledger.operators import constraints
 
 GOOD = {"txn_ref": 1, "sale_date": "2024-02-29", "customer_id": "CL00000001", "dealer_id": "DL001", "salesperson_id": "SP0001", "car_id": 5, "quantity": "32767", "unit_price": "0.01", "total_price": "0.01", "payment_method": "Cash", "country": "x" * 50}
@@ -60,3 +61,8 @@ def test_rules_and_summary(spark):
     assert found(broken) == [("fact_sales", "payment_method", "2"), ("fact_sales", "quantity_positive", "1"), ("fact_sales", "quantity_positive", "4"), ("fact_sales", "total_price_positive", "1"), ("fact_sales", "unit_price_positive", "2")]
     counts = {r.rule: r.violations for r in constraints.violation_summary(broken, broken).collect()}
     assert counts == {"payment_method": 1, "quantity_positive": 2, "total_price_positive": 1, "unit_price_positive": 1}
+
+
+def test_people_are_checked_without_numbering_sales(spark, sf_small, capsys):
+    jobs._staged_tables(spark, sf_small)["dim_customer"].explain()
+    assert "Window" not in capsys.readouterr().out
