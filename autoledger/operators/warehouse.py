@@ -6,6 +6,7 @@ Tables are Parquet directories under one root folder:
     dim_salesperson, fact_sales      -- the seven warehouse tables
     annual_summary                   -- the stored yearly summary
     quarantine_catalog, quarantine_sales -- rejected input with broken rules
+    checked_sales                    -- the feed as last loaded, each sale with its broken rules
     batch_log                        -- outcome of each batch of the last append
     merged_cars                      -- what each car became that was merged with another
 
@@ -221,8 +222,10 @@ def store_sales(wh: Warehouse, typed_sales: DataFrame) -> DataFrame:
     Returns the stored fact.
     """
     cars = wh.cars()
-    # Validate once; the fact and the quarantine both come from this result.
-    checked = checked_sales(typed_sales, cars).checkpoint(eager=True)
+    # Validate once; the fact and the quarantine both come from this result.  Parquet takes a fraction
+    # of the space of a checkpoint.
+    _write(checked_sales(typed_sales, cars), wh.path("checked_sales"))
+    checked = wh.table("checked_sales")
     accepted = accepted_from_checked(checked)
     fact = assign_sale_ids(accepted).select(*FACT_COLUMNS)
     _fail_on(check_unique({"fact_sales": fact}), "key check")

@@ -106,3 +106,10 @@ def test_batch_outcomes_agree_with_the_appender(spark, data_root, sf_small, scra
         named = [] if r["broken_rules"] is None else r["broken_rules"].split(", ")
         assert named == [rule for rule in SALE_RULES if r[f"bad_{rule}"] > 0]
         assert r["accepted"] == (r["broken_rules"] is None)
+
+
+def test_checked_sales_are_stored_with_their_rules(spark, sf_small, scratch):
+    wh = _rebuild(spark, sf_small, os.path.join(scratch, "wh"))
+    checked = wh.table("checked_sales")
+    assert checked.filter(F.size("rules") == 0).count() == wh.sales().count()
+    assert checked.filter(F.size("rules") > 0).count() == wh.table("quarantine_sales").count()
