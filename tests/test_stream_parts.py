@@ -3,8 +3,12 @@ and versioned summary snapshots."""
 
 from __future__ import annotations
 
+import datetime
 import os
 
+from pyspark import SparkFiles
+
+from autoledger.sources.raw import SALES_RAW_SCHEMA
 from autoledger.streaming import ingest
 
 
@@ -38,3 +42,18 @@ def test_snapshot_reads_the_latest_committed_version(spark, scratch):
     assert ingest.read_snapshot(spark, path, before=2).collect()[0]["ingresos"] == 10
     assert ingest.read_snapshot(spark, path, before=1) is None
     assert ingest.read_snapshot(spark, os.path.join(scratch, "missing")) is None
+
+
+def test_finished_runs_leave_no_state_on_executors(spark, scratch):
+    cars = spark.createDataFrame([(1, "Audi")], "coche_id long, marca string")
+    tables = ingest.StreamTables(os.path.join(scratch, "tables"), summaries=("annual",))
+    local = os.path.dirname(SparkFiles.getRootDirectory())
+    states = lambda: {name for name in os.listdir(local) if name.startswith("StateStoreId")}
+    before = states()
+    for day in (1, 2):
+        # Made-up sales; the first one is sent again on the second day.
+        sales = [(ref, "2024-01-0%d" % ref, "C1", "D1", "S1", 1, "1", "10.00", "10.00", "Cash", "Spain", datetime.datetime(2024, 1, day)) for ref in (1, day)]
+        spark.createDataFrame(sales, SALES_RAW_SCHEMA).write.parquet(os.path.join(scratch, "landing", f"day-{day}"))
+        ingest.run_sales_stream(spark, os.path.join(scratch, "landing", "*"), cars, tables, max_files_per_trigger=None)
+    assert states() <= before
+    assert [r["num_ventas"] for r in ingest.annual_summary_from_partials(spark, tables).collect()] == [2]
