@@ -5,9 +5,11 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from autoledger import jobs
-from autoledger.operators import constraints
+from autoledger.operators import constraints, sales as sales_ops
+from autoledger.sources import raw
 
 GOOD = {"txn_ref": 1, "sale_date": "2024-02-29", "customer_id": "CL00000001", "dealer_id": "DL001", "salesperson_id": "SP0001", "car_id": 5, "quantity": "32767", "unit_price": "0.01", "total_price": "0.01", "payment_method": "Cash", "country": "x" * 50}
 TEXT = ", ".join(f"{c} {'long' if c in ('txn_ref', 'car_id') else 'string'}" for c in GOOD)
@@ -18,6 +20,18 @@ def found(violations):
     return sorted(map(tuple, violations.select("table_name", "rule", "row_key").collect()))
 
 
+def before_grouping(df, capsys):
+    """The part of the plan that is done before records are brought together by txn_ref."""
+    capsys.readouterr()
+    df.explain()
+    plan = capsys.readouterr().out
+    return plan[plan.rindex("HashAggregate(keys=[txn_ref"):]
+
+
+def received(spark):
+    return spark.createDataFrame([(*GOOD.values(), 1)], TEXT + ", received_at long")
+
+
 @pytest.mark.parametrize(
     ("changes", "rules"),
     [
@@ -66,3 +80,15 @@ def test_rules_and_summary(spark):
 def test_people_are_checked_without_numbering_sales(spark, sf_small, capsys):
     jobs._staged_tables(spark, sf_small)["dim_customer"].explain()
     assert "Window" not in capsys.readouterr().out
+
+
+
+
+
+def test_only_rejected_sales_are_brought_together(spark, capsys):
+    cars = spark.createDataFrame([(5,)], "coche_id long")
+    bad = received(spark).withColumns({"txn_ref": F.lit(2).cast("long"), "payment_method": F.lit("Barter")})
+    later = bad.withColumn("received_at", F.lit(9).cast("long"))
+    rejected = sales_ops.quarantine_sales(raw.type_sales(received(spark).union(later).union(bad)), cars)
+    assert [(r.txn_ref, r.received_at, r.copies, r.rules) for r in rejected.collect()] == [(2, 1, 2, ["payment_method"])]
+    assert "Join" in before_grouping(rejected, capsys)
