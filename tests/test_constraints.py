@@ -82,6 +82,10 @@ def test_people_are_checked_without_numbering_sales(spark, sf_small, capsys):
     assert "Window" not in capsys.readouterr().out
 
 
+def test_only_sales_with_violations_are_brought_together_for_columns(spark, capsys):
+    cars = spark.createDataFrame([], "coche_id long, " + ", ".join(f"{c} string" for c in list(CAR)[1:]))
+    assert "Filter" in before_grouping(constraints.check_columns(sales_ops.dedupe_sale_feed(received(spark)), cars), capsys)
+
 
 
 
