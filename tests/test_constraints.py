@@ -88,6 +88,11 @@ def test_only_sales_with_violations_are_brought_together_for_columns(spark, caps
 
 
 
+def test_references_are_brought_together_without_other_fields(spark, sf_small, capsys):
+    feed = spark.createDataFrame([(1, 5, 2), (1, 5, 1), (2, None, 1)], "txn_ref long, car_id long, received_at long")
+    assert sorted(map(tuple, sales_ops.dedupe_sale_feed(feed).collect())) == [(1, 5, 1, 2), (2, None, 1, 1)]
+    assert "country" not in before_grouping(jobs.check_foreign_keys(spark, sf_small), capsys)
+
 
 def test_only_rejected_sales_are_brought_together(spark, capsys):
     cars = spark.createDataFrame([(5,)], "coche_id long")
