@@ -87,6 +87,10 @@ def test_only_sales_with_violations_are_brought_together_for_columns(spark, caps
     assert "Filter" in before_grouping(constraints.check_columns(sales_ops.dedupe_sale_feed(received(spark)), cars), capsys)
 
 
+def test_only_sales_with_violations_are_brought_together_for_rules(spark, capsys):
+    typed = raw.type_sales(sales_ops.dedupe_sale_feed(received(spark)))
+    assert "Filter" in before_grouping(constraints.check_rules(typed), capsys)
+
 
 def test_references_are_brought_together_without_other_fields(spark, sf_small, capsys):
     feed = spark.createDataFrame([(1, 5, 2), (1, 5, 1), (2, None, 1)], "txn_ref long, car_id long, received_at long")
