@@ -7,9 +7,11 @@ lists are scanned for sets that meet often enough, and of each set's shared item
 rarest are followed, as an alike set must be on one of those lists.  The boundary between
 small and large is where the rows written are fewest; sets just above it are filed both ways.
 
-Sets that meet form clusters, and only within a cluster are the whole sets compared.  A
-cluster is searched breadth first, so a cluster of copies ends after its first sets, and one
-too large for a task is split into pairs of blocks.  Equal sets are joined as one from the
+Sets that meet form clusters, and only within a cluster are the whole sets compared.  Common
+phrases chain ever more unlike sets together as a corpus grows.  The sets of a cluster too large
+for a task therefore meet once more, under all their items: most lack the share of common
+items that an alike set would have, and fall out.  A cluster is searched breadth first, so a
+cluster of copies ends after its first sets, and one still too large is split into pairs of blocks.  Equal sets are joined as one from the
 start.  No pair of documents is ever written out.
 
 Words are runs without ASCII white space; A-Z count as a-z.  A text of fewer than ``n`` words
@@ -181,6 +183,23 @@ def linked(sets: list[np.ndarray], share: int) -> np.ndarray:
     return root
 
 
+def _apart(members: DataFrame, share: int, most_items: int) -> DataFrame:
+    """``members`` (cluster, set and items) with clusters of more than ``most_items`` items taken apart.
+
+    Sets are filed under all their items here.  An alike set has at least ``share`` hundredths
+    of them, so no link is lost.
+    """
+    large = members.groupBy("cluster").agg(F.sum(F.size("items")).alias("_items")).where(F.col("_items") > most_items).select("cluster").checkpoint()
+    if large.isEmpty():
+        return members
+    inside = members.join(large, "cluster", "left_semi").select("set", "items")
+    least = F.ceil(F.size("items") * share / 100).cast("int")
+    met = _meetings(inside.select(F.explode("items").alias("key"), "set", least.alias("least")))
+    clusters = graph.connected_components(met.select(F.col("set").alias("a"), F.col("hub").alias("b")))
+    parts = inside.join(clusters.select(F.col("node").alias("set"), F.col("root").alias("cluster")), "set")
+    return members.join(large, "cluster", "left_anti").unionByName(parts).checkpoint()
+
+
 def _links(members: DataFrame, share: int, block_items: int) -> DataFrame:
     """``a`` and ``b`` for links between whole sets, enough to connect what belongs together.
 
@@ -217,7 +236,8 @@ def _grouped(docs: DataFrame, n: int, share: int, block_items: int) -> DataFrame
     key = F.coalesce("doc_id", F.lit(_NO_ID))
     chosen = described.join(members, "set").groupBy("set").agg(F.min(key).alias("_id")).select("_id").distinct()
     whole = _whole_sets(texts.withColumn("_id", key).join(chosen, "_id", "left_semi").select("text"), n).dropDuplicates(["set"])
-    roots = graph.connected_components(_links(members.join(whole, "set").checkpoint(), share, block_items))
+    members = _apart(members.join(whole, "set").checkpoint(), share, block_items)
+    roots = graph.connected_components(_links(members, share, block_items))
     return described.join(roots.withColumnRenamed("node", "set"), "set", "left").select("doc_id", "text_hash", "size", F.coalesce("root", "set").alias("root"))
 
 

@@ -80,3 +80,15 @@ def test_repeated_and_empty_rows(spark):
     found = similarity.link_documents(docs).collect()
     assert sorted((r.doc_id or 0, r.n_shingles, r.component_id or 0) for r in found) == [(0, 1, 0), (0, 1, 3), (3, 1, 3), (3, 1, 3), (5, 0, 5)]
     assert similarity.link_documents(docs.limit(0)).count() == 0
+
+
+def test_large_clusters_of_unlike_sets_are_taken_apart(spark):
+    # Made-up sets: each shares a quarter of its items with the next one; only sets 50 and 51 are alike.
+    chain = [(0, i, list(range(15 * i, 15 * i + 20))) for i in range(50)]
+    alike = [(0, 50, list(range(750, 770))), (0, 51, list(range(751, 771)))]
+    small = [(60, 60, [1, 2]), (60, 61, [3, 4])]
+    members = spark.createDataFrame(chain + alike + small, "cluster long, set long, items array<long>")
+    apart = similarity._apart(members, 80, 100)
+    cluster = {r["set"]: r["cluster"] for r in apart.collect()}
+    assert cluster[50] == cluster[51] and cluster[60] == cluster[61] == 60
+    assert set(cluster) == {49, 50, 51, 60, 61}  # set 49 still meets set 50; the rest of the chain is gone
