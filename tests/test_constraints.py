@@ -92,6 +92,17 @@ def test_only_sales_with_violations_are_brought_together_for_rules(spark, capsys
     assert "Filter" in before_grouping(constraints.check_rules(typed), capsys)
 
 
+def test_rules_bring_together_only_the_fields_they_read(spark, scratch, capsys):
+    # Made up for the test: sale 2 was received twice and names no accepted payment method.
+    bad = received(spark).withColumns({"txn_ref": F.lit(2).cast("long"), "payment_method": F.lit("Barter")})
+    feed = received(spark).union(bad).union(bad.withColumn("received_at", F.lit(9).cast("long")))
+    feed.withColumn("received_at", F.timestamp_seconds("received_at")).write.parquet(f"{scratch}/sale_feed.parquet")
+    broken = jobs.check_rules(spark, scratch)
+    assert found(broken) == [("fact_sales", "payment_method", "2")]
+    grouped = before_grouping(broken, capsys)
+    assert "Filter" in grouped and "payment_method" in grouped and "country" not in grouped
+
+
 def test_references_are_brought_together_without_other_fields(spark, sf_small, capsys):
     feed = spark.createDataFrame([(1, 5, 2), (1, 5, 1), (2, None, 1)], "txn_ref long, car_id long, received_at long")
     assert sorted(map(tuple, sales_ops.dedupe_sale_feed(feed).collect())) == [(1, 5, 1, 2), (2, None, 1, 1)]
